@@ -55,16 +55,17 @@ def index_bars(bars: DataFrame) -> DataFrame:
 
 
 def state_vectors(bars: DataFrame, forecasts: DataFrame | None, lookback: int = LOOKBACK,
-                  model: str = STATE_MODEL) -> DataFrame:
+                  model: str = STATE_MODEL, keep_close: bool = False) -> DataFrame:
     """Policy state per series and day: previous ``lookback`` closes, then the forecast.
 
     The forecast is the chosen model's prediction for that series and day, or
     0.0 when missing, null or NaN (or when no forecast table is given).
-    Only bars with ``idx >= lookback`` get a state.
+    Only bars with ``idx >= lookback`` get a state.  With ``keep_close`` the
+    day's own close is kept (the fill price of a trade on that day).
     """
     indexed = index_bars(bars.select("series_id", "date", "close"))
     w = Window.partitionBy("series_id").orderBy("idx")
-    windows = (indexed.select("series_id", "idx", "date",
+    windows = (indexed.select("series_id", "idx", "date", "close",
                               F.collect_list("close").over(w.rowsBetween(-lookback, -1)).alias("_x"))
                .where(F.col("idx") >= lookback))
     if forecasts is not None:
@@ -75,5 +76,6 @@ def state_vectors(bars: DataFrame, forecasts: DataFrame | None, lookback: int =
         forecast = F.when(is_number("_fc"), F.col("_fc")).otherwise(F.lit(0.0))
     else:
         forecast = F.lit(0.0)
-    return windows.select("series_id", "idx", "date",
+    extra = ["close"] if keep_close else []
+    return windows.select("series_id", "idx", "date", *extra,
                           F.concat(F.col("_x"), F.array(forecast)).alias("state"))
