@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradewind.operators import trades as ops
 from tradewind.plans.prices import MERGED_BARS_SQL, merged_bars
 from tradewind.session import scratch_path
-from tradewind.sources.tables import read_table
+from tradewind.sources.tables import read_table, spread
 from tradewind.streaming import trades as stream
 
 
@@ -32,7 +32,7 @@ def message_table_glob(root: str, name: str = "trade_messages") -> str:
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "trade_messages")
+    return spread(read_table(spark, root, "trade_messages"))
 
 
 def trades(spark: SparkSession, root: str) -> DataFrame:

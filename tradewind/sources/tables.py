@@ -25,6 +25,9 @@ MARKET_ROWS_SCHEMA = T.StructType(
     + list(MARKET_CSV_SCHEMA.fields)
     + [T.StructField("loaded_at", T.TimestampNTZType(), True)])
 
+# Text standing for "no value" inside the CSV reader; never part of real data.
+NULL_MARKER = "\u0000null\u0000"
+
 TRADE_MESSAGES_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType(), True),
     T.StructField("kafka_partition", T.IntegerType(), True),
@@ -51,6 +54,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*casts)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow input over the cluster's cores before heavy per-row work.
+
+    A large input already arrives in many partitions and is returned as is;
+    only an input with fewer partitions than the default parallelism (a few
+    big files) is redistributed, so parsing does not run on a single core.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def scan_market_csv(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """Read a folder or glob of headered daily-bar CSV files as all-text rows.
 
@@ -71,8 +87,11 @@ def scan_market_csv(spark: SparkSession, path: str, base: str | None = None) ->
                      F.posexplode(F.split(text, r"\r?\n")).alias("_pos", "_line"))
              # The header is line 1; a final line break leaves one empty tail line.
              .where((F.col("_pos") > 0) & (F.col("_line") != "")))
+    # An unquoted empty field is read as the ``nullValue`` text and then
+    # turned into null; a marker that never occurs in data keeps a quoted
+    # empty field ("") as the empty string.
     csv_options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                   "mode": "PERMISSIVE"}
+                   "mode": "PERMISSIVE", "nullValue": NULL_MARKER, "emptyValue": ""}
     parsed = F.from_csv(F.col("_line"), MARKET_CSV_SCHEMA.simpleString(), csv_options)
     source = F.col("path")
     if base is not None:

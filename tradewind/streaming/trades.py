@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind.operators import trades as ops
-from tradewind.sources.tables import TRADE_MESSAGES_SCHEMA
+from tradewind.sources.tables import TRADE_MESSAGES_SCHEMA, spread
 
 # Trades table layout: the trade columns plus the trade-day partition column.
 STORED_TRADES_SCHEMA = T.StructType(list(ops.TRADES_SCHEMA.fields)
@@ -81,7 +81,7 @@ class TradeIngestWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             parsed = ops.parse_messages(batch)
             self._write_quarantine(spark, parsed)
