@@ -4,10 +4,11 @@ A price series is identified by ``series_id`` (the ticker).  Raw rows keep
 ``source_file``, ``line_no`` and ``loaded_at`` so that ties on the same day
 order the same way everywhere: ``(date, loaded_at, source_file, line_no)``.
 
-Per-series windows partition by ``series_id``.  A daily series holds at most
-one bar per trading day plus restated copies, so its size is bounded by the
-calendar, not by the data volume: more data means more series, which spread
-over more tasks.
+Nothing here sends a whole series to one task.  The dense index is built
+from per-month counts and offsets, per-series statistics are grouped
+aggregations joined back, and trailing windows run over chunks of
+consecutive rows with the look-back copied across chunk edges (see
+``tradewind.operators.chunks``).
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.parsing import cast_close, is_number, parse_date
+from tradewind.operators.chunks import (
+    backfill_across_chunks, chunk_window, dense_index, own_rows, with_halo,
+)
 
 # Chronological order of the rows of one series; the last three fields break
 # ties between restated or repeated lines of the same day.
@@ -78,9 +82,20 @@ def quarantine_bad_price_rows(raw: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def month_bucket() -> Column:
+    """Coarse chunk key that follows the row order: the month of the date."""
+    return F.trunc("date", "month")
+
+
 def row_index(clean: DataFrame) -> DataFrame:
     """Dense 0-based chronological ``idx`` per series that ignores calendar gaps."""
-    return clean.withColumn("idx", (F.row_number().over(series_window()) - 1).cast("long"))
+    return dense_index(clean, ["series_id"], ROW_ORDER, month_bucket())
+
+
+def series_stats(clean: DataFrame) -> DataFrame:
+    """Row count, min and max close per series (one grouped aggregation)."""
+    return clean.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n"), F.min("close").alias("lo"),
+                                          F.max("close").alias("hi"))
 
 
 def chronological_sort(clean: DataFrame) -> DataFrame:
@@ -133,17 +148,11 @@ def split_label(idx: Column, n: Column, train: float = TRAIN_SHARE, val: float =
 
 def chronological_split(clean: DataFrame, train: float = TRAIN_SHARE,
                         val: float = VALIDATION_SHARE) -> DataFrame:
-    """Label each row train / validation / test by its chronological position.
-
-    The row count per series comes from the same window that numbers the rows,
-    so indexing and splitting cost one shuffle and one sort.
-    """
-    w = series_window()
-    whole = Window.partitionBy("series_id")
-    idx = (F.row_number().over(w) - 1).cast("long")
-    n = F.count(F.lit(1)).over(whole)
-    return clean.select("*", idx.alias("idx"), n.alias("_n")).select(
-        "*", split_label(F.col("idx"), F.col("_n"), train, val).alias("split")).drop("_n")
+    """Label each row train / validation / test by its chronological position."""
+    indexed = row_index(clean)
+    counts = clean.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (indexed.join(counts, "series_id")
+            .withColumn("split", split_label(F.col("idx"), F.col("_n"), train, val)).drop("_n"))
 
 
 def minmax_fit(clean: DataFrame) -> DataFrame:
@@ -198,18 +207,12 @@ def prepare_price_splits(clean: DataFrame, train: float = TRAIN_SHARE,
                          val: float = VALIDATION_SHARE) -> DataFrame:
     """Clean rows with ``idx``, ``split`` and the min-max ``scaled`` close.
 
-    One window pass per series computes the index, the row count and the
-    scaler's min and max together, so the whole preparation is one shuffle
-    and one sort; ``lo`` and ``hi`` are kept for the scaler table.
+    The index comes from per-month counts (``dense_index``); the row count and
+    the scaler's min and max come from one grouped aggregation joined back on
+    ``series_id``.  ``lo`` and ``hi`` are kept for the scaler table.
     """
-    w = series_window()
-    whole = Window.partitionBy("series_id")
-    staged = clean.select(
-        "series_id", "date", "close",
-        (F.row_number().over(w) - 1).cast("long").alias("idx"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
-        F.min("close").over(whole).alias("lo"),
-        F.max("close").over(whole).alias("hi"))
+    indexed = row_index(clean.select("series_id", "date", "close", "loaded_at", "source_file", "line_no"))
+    staged = indexed.join(series_stats(clean), "series_id")
     return staged.select(
         "series_id", "date", "idx",
         split_label(F.col("idx"), F.col("_n"), train, val).alias("split"),
@@ -225,26 +228,29 @@ def scaler_of(prepared: DataFrame) -> DataFrame:
 
 def rolling_mean(df: DataFrame, value: str = "close", size: int = 5, out: str | None = None,
                  keys=("series_id",), order: str = "idx") -> DataFrame:
-    """Trailing mean of the last ``size`` rows, null until the frame is full."""
+    """Trailing mean of the last ``size`` rows, null until the frame is full.
+
+    Runs per chunk of consecutive rows with the previous ``size - 1`` rows
+    copied in, so a long series is spread over many tasks.
+    """
     out = out or f"mean{size}"
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(1 - size, 0)
-    full = F.count(F.col(value)).over(w) == size
-    rows = F.count(F.lit(1)).over(w) == size
-    return df.withColumn(out, F.when(rows & full, F.avg(value).over(w)))
+    frame = chunk_window(list(keys), order).rowsBetween(1 - size, 0)
+    full = (F.count(F.lit(1)).over(frame) == size) & (F.count(F.col(value)).over(frame) == size)
+    staged = with_halo(df, size - 1, order)
+    return own_rows(staged.withColumn(out, F.when(full, F.avg(value).over(frame))))
 
 
 def backfill(df: DataFrame, value: str, out: str | None = None, keys=("series_id",),
              order: str = "idx") -> DataFrame:
     """Fill null or NaN values with the nearest later value of the series.
 
-    Runs as a running ``first(ignorenulls)`` over a descending frame, which is
-    linear (an ``unboundedFollowing`` frame would be quadratic).
+    Within a chunk this is a running ``last(ignorenulls)`` over a descending
+    frame (linear; an ``unboundedFollowing`` frame would be quadratic); across
+    chunks the first usable value of the next non-empty chunk is carried back.
     """
     out = out or f"{value}_filled"
     usable = F.when(is_number(value), F.col(value))
-    w = (Window.partitionBy(*keys).orderBy(F.col(order).desc())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    return df.withColumn(out, F.last(usable, ignorenulls=True).over(w))
+    return backfill_across_chunks(df, usable, out, list(keys), order)
 
 
 def smoothed(df: DataFrame, value: str = "close", size: int = 5, keys=("series_id",),

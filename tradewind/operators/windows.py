@@ -1,7 +1,8 @@
 """Look-back samples: the previous ``L`` values of a series as an array.
 
-Samples are built with a sliding ``collect_list`` frame over one ordered
-window partition, so a row never needs a self-join.  The output is ``L``
+Samples are built with a sliding ``collect_list`` frame, so a row never
+needs a self-join.  Frames run per chunk of consecutive rows with the
+look-back copied across chunk edges, so a long series spreads over tasks.  The output is ``L``
 times the input, so arrays are built after the last shuffle and only where a
 model consumes them; scalar summaries of a window use ``avg``/``lag`` frames
 instead.
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.parsing import is_number
+from tradewind.operators.chunks import chunk_window, dense_index, own_rows, with_halo
 
 # Look-back length of the forecaster and of the policy state.
 LOOKBACK = 60
@@ -30,15 +32,16 @@ def sequence_windows(prepared: DataFrame, lookback: int = LOOKBACK, value: str =
     samples.  With ``keep_last_close`` the raw close of the previous row is
     kept as ``last_known``.
     """
-    w = Window.partitionBy("series_id", "split").orderBy("idx")
+    staged = with_halo(prepared, lookback)
+    w = chunk_window(["series_id", "split"])
     frame = w.rowsBetween(-lookback, -1)
-    cols = ["series_id", "split", "idx",
+    cols = ["series_id", "split", "idx", "_chunk", "_own",
             F.collect_list(value).over(frame).alias("x"),
             F.col(value).alias("y")]
     if keep_last_close:
         cols.append(F.lag("close").over(w).alias("last_known"))
-    staged = prepared.select(*cols)
-    return staged.where(F.size("x") == lookback)
+    windows = own_rows(staged.select(*cols))
+    return windows.where(F.size("x") == lookback)
 
 
 def last_known_close(prepared: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
@@ -49,9 +52,8 @@ def last_known_close(prepared: DataFrame, lookback: int = LOOKBACK) -> DataFrame
 
 
 def index_bars(bars: DataFrame) -> DataFrame:
-    """Number keyed bars per series by date from 0."""
-    w = Window.partitionBy("series_id").orderBy("date")
-    return bars.withColumn("idx", (F.row_number().over(w) - 1).cast("long"))
+    """Number keyed bars per series by date from 0 (counted per month, then offset)."""
+    return dense_index(bars, ["series_id"], ["date"], F.trunc("date", "month"))
 
 
 def state_vectors(bars: DataFrame, forecasts: DataFrame | None, lookback: int = LOOKBACK,
@@ -63,10 +65,10 @@ def state_vectors(bars: DataFrame, forecasts: DataFrame | None, lookback: int =
     Only bars with ``idx >= lookback`` get a state.  With ``keep_close`` the
     day's own close is kept (the fill price of a trade on that day).
     """
-    indexed = index_bars(bars.select("series_id", "date", "close"))
-    w = Window.partitionBy("series_id").orderBy("idx")
-    windows = (indexed.select("series_id", "idx", "date", "close",
-                              F.collect_list("close").over(w.rowsBetween(-lookback, -1)).alias("_x"))
+    indexed = with_halo(index_bars(bars.select("series_id", "date", "close")), lookback)
+    frame = chunk_window(["series_id"]).rowsBetween(-lookback, -1)
+    windows = (own_rows(indexed.select("series_id", "idx", "date", "close", "_chunk", "_own",
+                                       F.collect_list("close").over(frame).alias("_x")))
                .where(F.col("idx") >= lookback))
     if forecasts is not None:
         fc = (forecasts.where(F.col("model_id") == model)

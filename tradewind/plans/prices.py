@@ -335,6 +335,15 @@ def smoothed_close(spark: SparkSession, root: str) -> DataFrame:
     return ops.smoothed(indexed, "close", 5).select("series_id", "idx", "smoothed")
 
 
+SEQUENCE_WINDOWS_SQL = f"""
+select series_id, split, idx, x, y from (
+  select series_id, split, idx, scaled as y,
+         list(scaled) over (partition by series_id, split order by idx
+                            rows between 60 preceding and 1 preceding) as x
+  from ({PREPARED_ROWS_SQL}) p) s
+where len(x) = 60"""
+
+
 def sequence_windows(spark: SparkSession, root: str, lookback: int = win_ops.LOOKBACK) -> DataFrame:
     """Supervised samples: previous 60 scaled closes of the same split, and the target."""
     return win_ops.sequence_windows(prepared_rows(spark, root), lookback).select(
