@@ -30,22 +30,37 @@ CHUNK_ROWS = 8192
 
 
 def dense_index(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
-                out: str = "idx") -> DataFrame:
+                out: str = "idx", count_as: str | None = None, min_max: str | None = None) -> DataFrame:
     """0-based position of each row within its key group, in ``order``.
 
     ``bucket`` must be non-decreasing along ``order`` (for example the month
     of the date when ordering by date first).  Rows are numbered within
-    ``(keys, bucket)`` and shifted by the row count of the group's earlier
-    buckets, so a group larger than any one task is split by bucket.
+    ``(keys, bucket)``; the bucket counts come from those numbered rows (the
+    row shuffle is reused, the input is read once), and each row is shifted
+    by the count of its group's earlier buckets.  A group larger than any one
+    task is thus split by bucket.
+
+    Optionally adds the group's row count (``count_as``) and the group's
+    ``lo``/``hi`` of column ``min_max``, computed from the same bucket table.
     """
     staged = df.withColumn("_bucket", bucket)
-    counts = staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    joined = staged.join(offsets, keys + ["_bucket"])
     local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return (joined.withColumn(out, (F.col("_off") + F.row_number().over(local) - 1).cast("long"))
-            .drop("_bucket", "_off"))
+    numbered = staged.withColumn("_local", F.row_number().over(local))
+    aggs = [F.max("_local").alias("_n")]
+    if min_max:
+        aggs += [F.min(min_max).alias("_blo"), F.max(min_max).alias("_bhi")]
+    counts = numbered.groupBy(*keys, "_bucket").agg(*aggs)
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    cols = [*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")]
+    if count_as:
+        cols.append(F.sum("_n").over(group).alias(count_as))
+    if min_max:
+        cols += [F.min("_blo").over(group).alias("lo"), F.max("_bhi").over(group).alias("hi")]
+    offsets = counts.select(*cols)
+    joined = numbered.join(offsets, keys + ["_bucket"])
+    return (joined.withColumn(out, (F.col("_off") + F.col("_local") - 1).cast("long"))
+            .drop("_bucket", "_off", "_local"))
 
 
 def with_halo(df: DataFrame, halo: int, idx: str = "idx", size: int | None = None) -> DataFrame:
@@ -55,12 +70,15 @@ def with_halo(df: DataFrame, halo: int, idx: str = "idx", size: int | None = Non
     if halo > size:
         raise ValueError(f"halo {halo} exceeds chunk size {size}")
     chunk = F.floor(F.col(idx) / F.lit(size)).cast("long")
-    own = df.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
     if halo == 0:
-        return own
-    copies = (df.where(F.pmod(F.col(idx), F.lit(size)) >= size - halo)
-              .withColumn("_chunk", chunk + 1).withColumn("_own", F.lit(False)))
-    return own.unionByName(copies)
+        return df.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
+    # One pass: rows near a chunk's end are emitted twice (own chunk, next chunk).
+    near_end = F.pmod(F.col(idx), F.lit(size)) >= size - halo
+    shifts = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return (df.withColumn("_shift", F.explode(shifts))
+            .withColumn("_chunk", chunk + F.col("_shift"))
+            .withColumn("_own", F.col("_shift") == 0)
+            .drop("_shift"))
 
 
 def chunk_window(keys: list[str], idx: str = "idx") -> Window:
@@ -81,9 +99,10 @@ def backfill_across_chunks(df: DataFrame, usable: Column, out: str, keys: list[s
     later = (Window.partitionBy(*keys, "_chunk").orderBy(F.col(idx).desc())
              .rowsBetween(Window.unboundedPreceding, 0))
     local = staged.withColumn("_local", F.last("_u", ignorenulls=True).over(later))
-    # One row per chunk: its first usable value (null when it has none).
+    # One row per chunk: its first usable value (null when it has none),
+    # aggregated from the windowed rows so the row shuffle is reused.
     ordering = F.when(F.col("_u").isNotNull(), F.col(idx))
-    firsts = staged.groupBy(*keys, "_chunk").agg(F.min_by("_u", ordering).alias("_first"))
+    firsts = local.groupBy(*keys, "_chunk").agg(F.min_by("_u", ordering).alias("_first"))
     after = (Window.partitionBy(*keys).orderBy(F.col("_chunk").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     carry_all = firsts.select(*keys, "_chunk", F.last("_first", ignorenulls=True).over(after).alias("_carry"))

@@ -149,10 +149,8 @@ def split_label(idx: Column, n: Column, train: float = TRAIN_SHARE, val: float =
 def chronological_split(clean: DataFrame, train: float = TRAIN_SHARE,
                         val: float = VALIDATION_SHARE) -> DataFrame:
     """Label each row train / validation / test by its chronological position."""
-    indexed = row_index(clean)
-    counts = clean.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (indexed.join(counts, "series_id")
-            .withColumn("split", split_label(F.col("idx"), F.col("_n"), train, val)).drop("_n"))
+    indexed = dense_index(clean, ["series_id"], ROW_ORDER, month_bucket(), count_as="_n")
+    return indexed.withColumn("split", split_label(F.col("idx"), F.col("_n"), train, val)).drop("_n")
 
 
 def minmax_fit(clean: DataFrame) -> DataFrame:
@@ -207,12 +205,13 @@ def prepare_price_splits(clean: DataFrame, train: float = TRAIN_SHARE,
                          val: float = VALIDATION_SHARE) -> DataFrame:
     """Clean rows with ``idx``, ``split`` and the min-max ``scaled`` close.
 
-    The index comes from per-month counts (``dense_index``); the row count and
-    the scaler's min and max come from one grouped aggregation joined back on
-    ``series_id``.  ``lo`` and ``hi`` are kept for the scaler table.
+    The index, the row count and the scaler's min and max all come from one
+    ``dense_index`` pass: rows are shuffled once by (series, month), and the
+    per-series totals are rolled up from the small per-month table.  ``lo``
+    and ``hi`` are kept for the scaler table.
     """
-    indexed = row_index(clean.select("series_id", "date", "close", "loaded_at", "source_file", "line_no"))
-    staged = indexed.join(series_stats(clean), "series_id")
+    staged = dense_index(clean.select("series_id", "date", "close", "loaded_at", "source_file", "line_no"),
+                         ["series_id"], ROW_ORDER, month_bucket(), count_as="_n", min_max="close")
     return staged.select(
         "series_id", "date", "idx",
         split_label(F.col("idx"), F.col("_n"), train, val).alias("split"),
