@@ -43,10 +43,10 @@ def merge_into_table(spark: SparkSession, clean_rows: DataFrame, table: str) ->
     if current is None:
         combined = incoming
     else:
-        # Only the partitions of the incoming years are read: the semi-join on
-        # the partition column prunes the scan at run time.
-        years = incoming.select("year").distinct()
-        touched = current.join(years, "year", "left_semi")
+        # Only the partitions of the incoming years are read: the touched years
+        # (a calendar-bounded list) filter the partition column.
+        years = [r[0] for r in incoming.select("year").distinct().collect()]
+        touched = current.where(F.col("year").isin(years))
         combined = merged_bars(touched.select(*TABLE_COLUMNS).unionByName(incoming.select(*TABLE_COLUMNS))) \
             .withColumn("year", F.year("date"))
     # The checkpoint cuts the lineage back to the table's own files, so the

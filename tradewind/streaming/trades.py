@@ -12,7 +12,7 @@ The ingest writes through ``foreachBatch``.  Each batch is first reduced to
 one row per trade id (smallest record id), then anti-joined with the trades
 already stored for the same trade days.  The trades table is partitioned by
 trade day and redeliveries carry the same payload, so the anti-join reads only
-the days a batch touches (dynamic partition pruning).  Replaying a batch after
+the day folders a batch touches (partition pruning on the batch's days).  Replaying a batch after
 a failure therefore adds nothing twice, which makes the sink exactly-once
 together with the checkpointed source offsets.
 """
@@ -72,6 +72,16 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return None
 
 
+def _partitions_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFrame:
+    """The stored rows in the partitions (days) that a batch touches.
+
+    The batch's days are collected (a calendar-bounded list) and applied as a
+    filter on the partition column, so only those folders are listed and read.
+    """
+    days = [r[0] for r in batch.select(column).distinct().collect()]
+    return stored.where(F.col(column).isin(days))
+
+
 class TradeIngestWriter:
     """``foreachBatch`` sink: append new trades and quarantined messages idempotently."""
 
@@ -91,21 +101,23 @@ class TradeIngestWriter:
 
     def _write_trades(self, spark: SparkSession, parsed: DataFrame) -> None:
         good = ops.trade_rows(parsed.where(F.col("status") == "good"))
-        fresh = ops.first_deliveries(good).withColumn("trade_date", F.to_date("trade_ts"))
+        fresh = ops.first_deliveries(good).withColumn("trade_date", F.to_date("trade_ts")).persist()
         stored = _read_or_none(spark, self.trades_path, STORED_TRADES_SCHEMA)
         if stored is not None:
-            seen = stored.select("trade_date", "trade_id")
+            seen = _partitions_of(stored, "trade_date", fresh).select("trade_date", "trade_id")
             fresh = fresh.join(seen, ["trade_date", "trade_id"], "left_anti")
         (fresh.select(*STORED_TRADES_SCHEMA.fieldNames())
          .repartition("trade_date")
          .write.mode("append").partitionBy("trade_date").parquet(self.trades_path))
+        fresh.unpersist()
 
     def _write_quarantine(self, spark: SparkSession, parsed: DataFrame) -> None:
         bad = ops.quarantine_rows(parsed).withColumn("ingest_date", F.to_date("ingest_ts"))
         schema = T.StructType(list(bad.schema.fields))
         stored = _read_or_none(spark, self.quarantine_path, schema)
         if stored is not None:
-            bad = bad.join(stored.select("ingest_date", "record_id"), ["ingest_date", "record_id"], "left_anti")
+            seen = _partitions_of(stored, "ingest_date", bad).select("ingest_date", "record_id")
+            bad = bad.join(seen, ["ingest_date", "record_id"], "left_anti")
         bad.write.mode("append").partitionBy("ingest_date").parquet(self.quarantine_path)
 
 
