@@ -52,7 +52,7 @@ def merge_into_table(spark: SparkSession, clean_rows: DataFrame, table: str) ->
     # The checkpoint cuts the lineage back to the table's own files, so the
     # partitions being replaced are not read while they are overwritten.
     resolved = combined.select(*TABLE_COLUMNS, "year").checkpoint(eager=True)
-    (resolved.repartition("year")
+    (resolved
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year")

@@ -152,6 +152,26 @@ def profit_curve(spark: SparkSession, root: str) -> DataFrame:
     return bt.profit_curve(bt.profit_report(ledger(spark, root)))
 
 
+SIGNAL_TURNOVER_SQL = f"""
+with l as ({LEDGER_SQL}),
+o as (select *, last_value(case when position > prev_pos then k end ignore nulls)
+                over (partition by strategy, series_id order by date
+                      rows between unbounded preceding and current row) as opened_at
+      from (select *, coalesce(lag(position) over (partition by strategy, series_id order by date), 0) as prev_pos
+            from l) x)
+select strategy, series_id, count(*) as bars, sum(position)::bigint as bars_long,
+       count(*) filter (where position <> prev_pos) as position_changes,
+       count(*) filter (where position < prev_pos) as round_trips,
+       avg(case when position < prev_pos then (k - opened_at)::double end) as avg_holding_bars
+from o group by strategy, series_id"""
+
+
+def signal_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per strategy and ticker: bars, bars long, position changes, round trips and
+    the average holding period in bars."""
+    return bt.signal_turnover(ledger(spark, root))
+
+
 STATE_VECTORS_SQL = f"""
 with m as (select *, row_number() over (partition by series_id order by date) - 1 as idx from ({MERGED_BARS_SQL}) x),
 f as (select ticker as series_id, target_date, predicted_close from forecast_log where model_id = 'lstm64_e10'

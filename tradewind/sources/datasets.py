@@ -40,11 +40,15 @@ def write_price_splits(prepared: DataFrame, root: str) -> None:
     ``prepare_price_splits``); the scaler table is derived from them.  Both
     writes replace whatever was there.
     """
-    rows = prepared.select(*ROW_COLUMNS)
-    (rows.repartition("split", "series_id")
-     .write.mode("overwrite").partitionBy("split").parquet(rows_path(root)))
-    scaler = prepared.groupBy("series_id").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    scaler.write.mode("overwrite").parquet(scaler_path(root))
+    # Both writes read the same prepared rows; keep them for the second one.
+    prepared = prepared.persist()
+    try:
+        rows = prepared.select(*ROW_COLUMNS)
+        rows.write.mode("overwrite").partitionBy("split").parquet(rows_path(root))
+        scaler = prepared.groupBy("series_id").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+        scaler.write.mode("overwrite").parquet(scaler_path(root))
+    finally:
+        prepared.unpersist()
 
 
 def read_price_splits(spark: SparkSession, root: str) -> DataFrame:

@@ -106,8 +106,9 @@ class TradeIngestWriter:
         if stored is not None:
             seen = _partitions_of(stored, "trade_date", fresh).select("trade_date", "trade_id")
             fresh = fresh.join(seen, ["trade_date", "trade_id"], "left_anti")
+        # No repartition by day: rows stay spread by trade id, so one busy day
+        # is written by many tasks.
         (fresh.select(*STORED_TRADES_SCHEMA.fieldNames())
-         .repartition("trade_date")
          .write.mode("append").partitionBy("trade_date").parquet(self.trades_path))
         fresh.unpersist()
 
