@@ -36,14 +36,32 @@ def _windows(spark: SparkSession, root: str, lookback: int = LOOKBACK):
     return prepared, windows
 
 
+# Fitted models of this process, keyed by their input tables and settings.
+# Training is seeded and does not depend on partitioning, so a model fitted
+# once for the same tables and settings is the model any later job would fit.
+_FITTED: dict[tuple, object] = {}
+
+
+def _input_key(root: str, *tables: str) -> tuple:
+    stamps = []
+    for name in tables:
+        path = os.path.join(root, f"{name}.parquet")
+        stamps.append(os.path.getmtime(path) if os.path.exists(path) else None)
+    return (os.path.abspath(root), *tables, *stamps)
+
+
 def fit_forecaster(spark: SparkSession, root: str, lookback: int = LOOKBACK, hidden: int = 64,
                    epochs: int = 10, batch_size: int = 32):
     prepared, windows = _windows(spark, root, lookback)
     windows = windows.checkpoint(eager=True)
-    train = windows.where(F.col("split") == "train")
-    val = windows.where(F.col("split") == "validation")
-    fitted = fc.fit_forecaster(spark, train, val, lookback, hidden=hidden,
-                               config=TrainConfig(epochs=epochs, batch_size=batch_size))
+    key = ("lstm", _input_key(root, "market_csv"), lookback, hidden, epochs, batch_size)
+    fitted = _FITTED.get(key)
+    if fitted is None:
+        train = windows.where(F.col("split") == "train")
+        val = windows.where(F.col("split") == "validation")
+        fitted = fc.fit_forecaster(spark, train, val, lookback, hidden=hidden,
+                                   config=TrainConfig(epochs=epochs, batch_size=batch_size))
+        _FITTED[key] = fitted
     return prepared, windows, fitted
 
 
@@ -166,12 +184,16 @@ def policy_states(spark: SparkSession, root: str, lookback: int = LOOKBACK) -> D
 
 
 def train_dqn(spark: SparkSession, root: str, episodes: int = 50):
+    key = ("dqn", _input_key(root, "market_csv", "forecast_log"), episodes)
+    if key in _FITTED:
+        return _FITTED[key]
     workdir = scratch_path(spark, "policy")
     config = pol.PolicyConfig(episodes=episodes)
     fitted, transitions = pol.train_policy(spark, policy_states(spark, root), workdir, config)
     model_store.save_model(spark, os.path.join(workdir, "model"), "dqn", "q_network", fitted.lookback,
                            fitted.model.layout, fitted.weights)
-    return fitted, transitions, workdir
+    _FITTED[key] = (fitted, transitions, workdir)
+    return _FITTED[key]
 
 
 def train_dqn_policy(spark: SparkSession, root: str) -> DataFrame:
