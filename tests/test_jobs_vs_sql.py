@@ -47,6 +47,7 @@ CASES = [
     (forecasting.forecast_vs_actual, forecasting.FORECAST_VS_ACTUAL_SQL),
     (forecasting.forecast_rmse, forecasting.FORECAST_RMSE_SQL),
     (forecasting.forecast_mae, forecasting.FORECAST_MAE_SQL),
+    (forecasting.forecast_bias, forecasting.FORECAST_BIAS_SQL),
     (forecasting.trend_label, forecasting.TREND_LABEL_SQL),
     (forecasting.trend_accuracy, forecasting.TREND_ACCURACY_SQL),
     (forecasting.trend_preview, forecasting.TREND_PREVIEW_SQL),

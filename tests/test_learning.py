@@ -101,3 +101,17 @@ def test_q_values_give_three_values_per_state(spark, small_root):
     df = learning.q_values(spark, small_root)
     rows = df.collect()
     assert rows and all(len(r.q) == 3 and r.greedy == int(np.argmax(r.q)) for r in rows)
+
+
+def test_lstm_against_baseline_scores_the_same_samples(spark, small_root, fitted_small, monkeypatch):
+    from tradewind.plans import learning as plans
+    prepared, windows, fitted = fitted_small
+    monkeypatch.setattr(plans, "fit_forecaster", lambda spark, root: (prepared, windows, fitted))
+    monkeypatch.setattr(plans, "LOOKBACK", 10)
+    rows = plans.forecast_lstm_vs_baseline(spark, small_root).collect()
+    val = windows.where(F.col("split") == "validation")
+    expected = {r.series_id: r["count"] for r in val.groupBy("series_id").count().collect()}
+    assert {r.series_id: r.n_windows for r in rows} == expected
+    for r in rows:
+        assert 0 <= r.lstm_mae <= r.lstm_rmse + 1e-12 and 0 <= r.baseline_mae <= r.baseline_rmse + 1e-12
+        assert r.lstm_better == (r.lstm_rmse < r.baseline_rmse)

@@ -72,6 +72,17 @@ def forecast_mae(spark: SparkSession, root: str) -> DataFrame:
     return ops.forecast_mae(pairs(spark, root))
 
 
+FORECAST_BIAS_SQL = f"""
+select model_id, series_id, count(*) as n, avg(predicted - actual) as bias,
+       avg(case when predicted > actual then 1.0 else 0.0 end) as over_share
+from ({FORECAST_VS_ACTUAL_SQL}) p group by model_id, series_id"""
+
+
+def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Mean signed error and share of over-forecasts per model and series."""
+    return ops.forecast_bias(pairs(spark, root))
+
+
 TREND_LABEL_SQL = f"""
 select model_id, series_id, date,
        case when predicted > last_known then 'Hausse' else 'Baisse' end as trend_pred,

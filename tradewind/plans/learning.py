@@ -132,6 +132,36 @@ def train_lstm_forecaster(spark: SparkSession, root: str) -> DataFrame:
     return fc.evaluate_in_prices(spark, fitted, val, scaler)
 
 
+def forecast_lstm_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Per series, validation RMSE and MAE of the trained LSTM beside the 60-day
+    trailing-mean forecast on the same samples, and whether the model wins.
+
+    Both forecasts are scored on the validation rows that have 60 earlier
+    validation rows, in price units.
+    """
+    from tradewind.operators.forecasts import trailing_mean_samples
+    from tradewind.operators.prices import unscale_value
+    prepared, windows, fitted = fit_forecaster(spark, root)
+    val = windows.where(F.col("split") == "validation")
+    scored = fc.predict_windows(spark, fitted, val)
+    scaler = prepared.groupBy("series_id").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    model = (scored.join(scaler, "series_id")
+             .select("series_id", "idx",
+                     unscale_value(F.col("predicted_scaled"), F.col("lo"), F.col("hi")).alias("lstm")))
+    base = trailing_mean_samples(prepared, LOOKBACK).select("series_id", "idx", "actual",
+                                                             F.col("predicted").alias("baseline"))
+    both = base.join(model, ["series_id", "idx"])
+    e_model = F.col("actual") - F.col("lstm")
+    e_base = F.col("actual") - F.col("baseline")
+    out = both.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n_windows"),
+        F.sqrt(F.avg(e_model * e_model)).alias("lstm_rmse"),
+        F.sqrt(F.avg(e_base * e_base)).alias("baseline_rmse"),
+        F.avg(F.abs(e_model)).alias("lstm_mae"),
+        F.avg(F.abs(e_base)).alias("baseline_mae"))
+    return out.withColumn("lstm_better", F.col("lstm_rmse") < F.col("baseline_rmse"))
+
+
 # --- Q-learning over logged transitions -----------------------------------------
 
 def _logged_replay(spark: SparkSession, root: str) -> DataFrame:
