@@ -41,6 +41,7 @@ CASES = [
     (trading.publish_profit_report, trading.PROFIT_REPORT_SQL),
     (trading.profit_curve, trading.PROFIT_CURVE_SQL),
     (trading.signal_turnover, trading.SIGNAL_TURNOVER_SQL),
+    (trading.strategy_drawdown, trading.STRATEGY_DRAWDOWN_SQL),
     (trading.state_vectors, trading.STATE_VECTORS_SQL),
     (trading.ledger_transitions, trading.LEDGER_TRANSITIONS_SQL),
     (forecasting.latest_forecasts, forecasting.LATEST_FORECASTS_SQL),

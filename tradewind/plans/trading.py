@@ -152,6 +152,26 @@ def profit_curve(spark: SparkSession, root: str) -> DataFrame:
     return bt.profit_curve(bt.profit_report(ledger(spark, root)))
 
 
+STRATEGY_DRAWDOWN_SQL = f"""
+with c as (select strategy, date, profit_policy,
+                  max(profit_policy) over (partition by strategy order by date
+                                           rows between unbounded preceding and current row) as peak
+           from ({PROFIT_CURVE_SQL}) x),
+d as (select *, peak - profit_policy as dd from c),
+w as (select strategy, max(dd) as max_drawdown, arg_max(date, (dd, -(date - date '1970-01-01'))) as trough_date,
+             arg_max(peak, (dd, -(date - date '1970-01-01'))) as trough_peak
+      from d group by strategy)
+select w.strategy, w.max_drawdown, min(d.date) as peak_date, w.trough_date
+from w join d on d.strategy = w.strategy and d.date <= w.trough_date and d.profit_policy = w.trough_peak
+group by w.strategy, w.max_drawdown, w.trough_date"""
+
+
+def strategy_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per strategy: the largest fall of its realised profit curve from a running peak,
+    with the peak and trough dates."""
+    return bt.strategy_drawdown(bt.profit_curve(bt.profit_report(ledger(spark, root))))
+
+
 SIGNAL_TURNOVER_SQL = f"""
 with l as ({LEDGER_SQL}),
 o as (select *, last_value(case when position > prev_pos then k end ignore nulls)
