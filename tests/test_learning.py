@@ -115,3 +115,14 @@ def test_lstm_against_baseline_scores_the_same_samples(spark, small_root, fitted
     for r in rows:
         assert 0 <= r.lstm_mae <= r.lstm_rmse + 1e-12 and 0 <= r.baseline_mae <= r.baseline_rmse + 1e-12
         assert r.lstm_better == (r.lstm_rmse < r.baseline_rmse)
+
+
+def test_weight_averaging_paths_agree(spark):
+    from tradewind.models.trainer import average_weights
+    rows = [(3, [1.0, 2.0, 0.5]), (1, [5.0, -2.0, 1.5])]
+    df = spark.createDataFrame(rows, "n long, w array<double>")
+    on_driver = average_weights(df, shards=2, size=2)
+    in_spark = average_weights(df)
+    np.testing.assert_allclose(on_driver[0], [2.0, 1.0])
+    np.testing.assert_allclose(in_spark[0], on_driver[0])
+    assert on_driver[1] == pytest.approx(0.75) and in_spark[1] == pytest.approx(0.75)
