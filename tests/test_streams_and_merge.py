@@ -57,17 +57,18 @@ def test_ingest_is_exactly_once_across_batches_and_restarts(spark, root):
 
 def test_minute_bars_do_not_depend_on_batching(spark, root):
     base = tempfile.mkdtemp(prefix="bars-")
-    trades_path = os.path.join(base, "trades")
-    src_folder = _split_messages(spark, root, 3)
-    msgs = stream.message_stream(spark, os.path.join(src_folder, "part*"), max_files_per_trigger=1)
-    stream.start_ingest(msgs, trades_path, os.path.join(base, "q"), os.path.join(base, "c1")).awaitTermination()
+    src_folder = _split_messages(spark, root, 4)
+    all_messages = read_table(spark, root, "trade_messages")
+    want = trades.minute_bars(trades.on_time_for_minute_bars(trades.deduplicated_trades(all_messages)))
     bars_path = os.path.join(base, "minute")
-    q = stream.start_minute_bars(stream.trade_stream(spark, trades_path, max_files_per_trigger=5), bars_path,
-                                 os.path.join(base, "c2"))
-    q.awaitTermination()
-    got = stream.flush_open_minute_bars(spark, trades_path, bars_path)
-    want = trades.minute_bars(trades.on_time_for_minute_bars(
-        trades.deduplicated_trades(read_table(spark, root, "trade_messages"))))
+    # One arrival slice per micro-batch, with a stop and restart in between.
+    first = stream.message_stream(spark, os.path.join(src_folder, "part[01]"), max_files_per_trigger=1)
+    stream.start_minute_bars(first, bars_path, os.path.join(base, "c")).awaitTermination()
+    rest = stream.message_stream(spark, os.path.join(src_folder, "part*"), max_files_per_trigger=1)
+    stream.start_minute_bars(rest, bars_path, os.path.join(base, "c")).awaitTermination()
+    emitted = spark.read.parquet(bars_path)
+    assert emitted.count() == emitted.select("symbol", "minute").distinct().count()
+    got = stream.flush_open_minute_bars(spark, trades.deduplicated_trades(all_messages), bars_path)
     assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(want.select(*got.columns)))
 
 

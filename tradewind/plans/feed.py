@@ -111,14 +111,13 @@ group by symbol, date_trunc('minute', trade_ts)"""
 
 
 def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
-    """One-minute bars of on-time trades, appended once final, streamed from the trades."""
-    paths = run_ingest(spark, root)
-    base = os.path.dirname(paths["trades"])
-    bars_path = os.path.join(base, "minute_bars")
-    q = stream.start_minute_bars(stream.trade_stream(spark, paths["trades"]), bars_path,
-                                 os.path.join(base, "checkpoints", "minute_bars"))
+    """One-minute bars of on-time trades, appended once final, streamed from the messages."""
+    base = scratch_path(spark, "minute_bars")
+    bars_path = os.path.join(base, "bars")
+    src = stream.message_stream(spark, message_table_glob(root))
+    q = stream.start_minute_bars(src, bars_path, os.path.join(base, "checkpoint"))
     q.awaitTermination()
-    return stream.flush_open_minute_bars(spark, paths["trades"], bars_path)
+    return stream.flush_open_minute_bars(spark, trades(spark, root), bars_path)
 
 
 LATE_TRADES_SQL = f"""

@@ -1,12 +1,12 @@
 """Structured Streaming jobs over the trade feed.
 
-Three chained streams, each restartable from its own checkpoint:
+Three streams, each restartable from its own checkpoint:
 
 ``ingest``       raw messages -> parsed trades (each real trade once) + quarantine
 ``daily bars``   trades table -> per symbol and day OHLC/VWAP bars, updated as
                  late trades arrive
-``minute bars``  trades table -> per symbol and minute OHLC bars of on-time
-                 trades, appended once when final
+``minute bars``  raw messages -> per symbol and minute OHLC bars of on-time
+                 trades, deduplicated within the watermark, appended once final
 
 The ingest writes through ``foreachBatch``.  Each batch is first reduced to
 one row per trade id (smallest record id), then anti-joined with the trades
@@ -209,44 +209,51 @@ def read_daily_bars(spark: SparkSession, bars_path: str) -> DataFrame:
 MINUTE_BAR_COLUMNS = ["symbol", "minute", "open", "high", "low", "close", "volume", "trades"]
 
 
-def minute_bar_stream(trades: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Minute bars of on-time trades, finalised by an event-time watermark.
+def minute_bar_stream(messages: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """Minute bars of on-time trades from the raw message stream, final under a watermark.
 
-    Trades first delivered more than ten minutes after they happened are
-    left out by rule.  For the others, when trades arrive in delivery order
-    the watermark (largest trade time seen minus ten minutes) never passes
-    their trade time, so none is dropped as late and every bar is emitted
-    exactly once, when its minute can no longer change.
+    Each message is judged by its own delay: a message delivered more than
+    ten minutes after its trade is late.  A trade whose first delivery is on
+    time therefore passes, and any redelivery of it is either late (dropped)
+    or within the watermark (deduplicated on the trade id); a trade whose
+    first delivery was late never passes.  With messages in delivery order,
+    the watermark (largest trade time seen minus ten minutes) never passes an
+    on-time trade's time, so no on-time trade is dropped and each bar is
+    emitted once, when its minute can no longer change.
     """
+    parsed = ops.parse_messages(messages).where(F.col("status") == "good")
+    trades = ops.trade_rows(parsed)
     # Watermarks need a zoned timestamp; with the session zone at UTC the
     # wall-clock values are unchanged.
-    on_time = ops.on_time_for_minute_bars(trades).withColumn("_event", F.col("trade_ts").cast("timestamp"))
-    agg = (on_time.withWatermark("_event", lateness)
-           .groupBy("symbol", F.window("_event", "1 minute").alias("w"))
+    on_time = (ops.on_time_for_minute_bars(trades)
+               .withColumn("_event", F.col("trade_ts").cast("timestamp"))
+               .withWatermark("_event", lateness)
+               .dropDuplicatesWithinWatermark(["trade_id"]))
+    agg = (on_time.groupBy("symbol", F.window("_event", "1 minute").alias("w"))
            .agg(*_bar_aggregates(with_vwap=False)))
     return agg.select("symbol", F.col("w.start").cast(T.TimestampNTZType()).alias("minute"),
                       F.col("_first.price").alias("open"), "high", "low",
                       F.col("_last.price").alias("close"), "volume", "trades")
 
 
-def start_minute_bars(trades: DataFrame, bars_path: str, checkpoint: str, available_now: bool = True):
+def start_minute_bars(messages: DataFrame, bars_path: str, checkpoint: str, available_now: bool = True):
     """Start the minute-bar stream into an append-only Parquet table (exactly-once file sink)."""
-    writer = (minute_bar_stream(trades).writeStream.outputMode("append").format("parquet")
+    writer = (minute_bar_stream(messages).writeStream.outputMode("append").format("parquet")
               .option("path", bars_path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def flush_open_minute_bars(spark: SparkSession, trades_path: str, bars_path: str) -> DataFrame:
+def flush_open_minute_bars(spark: SparkSession, trades: DataFrame, bars_path: str) -> DataFrame:
     """Emitted minute bars plus the bars still open when the input ended.
 
     When a bounded run has consumed all input, bars whose minute the
     watermark has not yet closed are final too.  They are computed from the
-    stored trades and added for the keys the stream has not emitted.
+    deduplicated trades and added for the keys the stream has not emitted.
     """
     emitted = _read_or_none(spark, bars_path, minute_bars_schema())
-    pending = ops.minute_bars(ops.on_time_for_minute_bars(read_trades(spark, trades_path)))
+    pending = ops.minute_bars(ops.on_time_for_minute_bars(trades))
     if emitted is None:
         return pending.select(*MINUTE_BAR_COLUMNS)
     emitted = emitted.select(*MINUTE_BAR_COLUMNS)
