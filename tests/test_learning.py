@@ -126,3 +126,19 @@ def test_weight_averaging_paths_agree(spark):
     np.testing.assert_allclose(on_driver[0], [2.0, 1.0])
     np.testing.assert_allclose(in_spark[0], on_driver[0])
     assert on_driver[1] == pytest.approx(0.75) and in_spark[1] == pytest.approx(0.75)
+
+
+def test_replay_memory_equals_recent_transitions(spark):
+    from tradewind.operators.experience import recent_transitions
+    # Three series with 5, 2 and 7 steps per episode over 4 episodes.
+    rows = []
+    for sid, steps in (("a", 5), ("b", 2), ("c", 7)):
+        for ep in range(1, 5):
+            for k in range(steps):
+                idx = 10 + k
+                rows.append((sid, ep, idx, steps, 10 + steps - 1, hash((sid, ep, idx)) & 0xFFFFFFF))
+    df = spark.createDataFrame(rows, "agent_id string, episode int, idx long, steps long, last_step long, exp_id long")
+    for capacity in (1, 3, 6, 11, 100):
+        fast = {r.exp_id for r in pol.replay_memory(df, 4, capacity).collect()}
+        slow = {r.exp_id for r in recent_transitions(df.withColumnRenamed("idx", "step"), capacity).collect()}
+        assert fast == slow
