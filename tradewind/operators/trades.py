@@ -94,30 +94,39 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def trade_rows(good: DataFrame) -> DataFrame:
-    """Good parsed messages in the trade-table layout (one row per delivery)."""
-    return good.select(
+    """Parsed messages in the trade-table layout (one row per delivery).
+
+    The message ``status`` is kept when present, so callers can choose the
+    good deliveries inside a later aggregation.
+    """
+    extra = [c for c in ("status",) if c in good.columns]
+    return good.select(*extra,
         "trade_id", F.col("sym").alias("symbol"), "trade_ts", "price", "qty", "venue",
         F.coalesce(F.col("cond"), F.array().cast("array<string>")).alias("conditions"),
         F.col("ingest_ts").alias("first_ingest_ts"), "record_id")
 
 
-def first_deliveries(trades: DataFrame) -> DataFrame:
+def first_deliveries(trades: DataFrame, keep=None) -> DataFrame:
     """One row per ``trade_id``: the delivery with the smallest ``record_id``.
 
     A grouped ``min(struct(record_id, ...))``: partial aggregation, so copies
-    collapse before the shuffle.
+    collapse before the shuffle.  ``keep`` (a boolean column) selects the
+    rows that compete inside the aggregate instead of in a filter before it:
+    a filter on parsed fields would be pushed below the parse and evaluate
+    the JSON parser twice per message.
     """
     payload = [c for c in TRADE_COLUMNS if c not in ("trade_id", "record_id")]
-    best = F.min(F.struct("record_id", *payload)).alias("_b")
-    out = trades.groupBy("trade_id").agg(best)
+    row = F.struct("record_id", *payload)
+    best = F.min(row if keep is None else F.when(keep, row)).alias("_b")
+    out = trades.groupBy("trade_id").agg(best).where(F.col("_b").isNotNull())
     return out.select("trade_id", *[F.col(f"_b.{c}").alias(c) for c in payload],
                       F.col("_b.record_id").alias("record_id")).select(*TRADE_COLUMNS)
 
 
 def deduplicated_trades(messages: DataFrame) -> DataFrame:
     """Every real trade once, from a batch of raw messages."""
-    parsed = parse_messages(messages)
-    return first_deliveries(trade_rows(parsed.where(F.col("status") == "good")))
+    rows = trade_rows(parse_messages(messages))
+    return first_deliveries(rows, F.col("status") == "good")
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
@@ -222,11 +231,16 @@ def approx_distinct_trades(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     Counts every parsable message (bad prices or quantities included) with a
     HyperLogLog++ sketch, so no shuffle by trade id is needed.
     """
-    parsed = parse_messages(messages).where(F.col("parsable"))
-    return (parsed.withColumn("trade_date", F.to_date("trade_ts"))
-            .groupBy("venue", "trade_date").agg(
-                F.approx_count_distinct("trade_id", rsd).cast("double").alias("approx_trades"),
-                F.count(F.lit(1)).alias("messages")))
+    parsed = parse_messages(messages)
+    ok = F.col("parsable")
+    # Conditions stay inside the aggregation: a filter on parsed fields would
+    # be pushed below the parse and evaluate the JSON parser twice.
+    grouped = parsed.groupBy(F.when(ok, F.col("venue")).alias("venue"),
+                             F.when(ok, F.to_date("trade_ts")).alias("trade_date"),
+                             ok.alias("_ok"))
+    out = grouped.agg(F.approx_count_distinct("trade_id", rsd).cast("double").alias("approx_trades"),
+                      F.count(F.lit(1)).alias("messages"))
+    return out.where(F.col("_ok")).drop("_ok")
 
 
 def reconcile_closes(feed_bars: DataFrame, file_bars: DataFrame, tolerance: float = 0.02) -> DataFrame:

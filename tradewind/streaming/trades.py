@@ -91,13 +91,13 @@ class TradeIngestWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = spread(batch).persist()
+        # Parse each message once; both writes read the cached parse.
+        parsed = ops.parse_messages(spread(batch)).persist()
         try:
-            parsed = ops.parse_messages(batch)
             self._write_quarantine(spark, parsed)
             self._write_trades(spark, parsed)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     def _write_trades(self, spark: SparkSession, parsed: DataFrame) -> None:
         good = ops.trade_rows(parsed.where(F.col("status") == "good"))
@@ -221,8 +221,7 @@ def minute_bar_stream(messages: DataFrame, lateness: str = "10 minutes") -> Data
     on-time trade's time, so no on-time trade is dropped and each bar is
     emitted once, when its minute can no longer change.
     """
-    parsed = ops.parse_messages(messages).where(F.col("status") == "good")
-    trades = ops.trade_rows(parsed)
+    trades = ops.trade_rows(ops.parse_messages(messages)).where(F.col("status") == "good")
     # Watermarks need a zoned timestamp; with the session zone at UTC the
     # wall-clock values are unchanged.
     on_time = (ops.on_time_for_minute_bars(trades)
