@@ -87,10 +87,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     status = (F.when(~parsable, F.lit("unparsable"))
               .when(F.col("reason").isNotNull(), F.lit("rejected"))
               .otherwise(F.lit("good")))
-    return (fields.withColumn("reason", reason)
-            .withColumn("parsable", parsable)
-            .withColumn("status", status)
-            .drop("_valid"))
+    classified = (fields.withColumn("reason", reason)
+                  .withColumn("parsable", parsable)
+                  .withColumn("status", status)
+                  .drop("_valid"))
+    # Emit the parsed row through a one-element generator: later filters on
+    # parsed fields stay above it instead of being pushed below the parse,
+    # which would evaluate the JSON parsers again inside the filter.
+    cols = classified.columns
+    return classified.select(F.inline(F.array(F.struct(*cols))))
 
 
 def trade_rows(good: DataFrame) -> DataFrame:
