@@ -173,3 +173,11 @@ def test_backtest_equals_step_loop(spark, seed):
     rows = _ledger(spark, closes, [int(a) for a in actions[:-1]])
     got = rows[-1].cum_profit
     assert got == pytest.approx(loop_profit(closes[2:], actions))
+
+
+def test_checkpoint_folder_is_shared_and_reused(spark):
+    from tradewind.session import checkpoint_dir, scratch_path
+    first = checkpoint_dir(spark)
+    assert first == checkpoint_dir(spark)
+    a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert a != b and a.startswith(first) and b.startswith(first)

@@ -46,8 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the folder the cluster configures (``spark.checkpoint.dir`` or the
-    context's checkpoint directory).  Only when none is configured, as in a
-    local test session, a fresh local folder is created and registered.
+    context's checkpoint directory).  Only a local session without one (as in
+    tests) gets a fresh local folder; on a cluster a missing setting is an
+    error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +56,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            # A machine-local folder would not survive the loss of an executor
+            # and is not visible to the others: the cluster must name one.
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
         configured = tempfile.mkdtemp(prefix="tradewind-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
