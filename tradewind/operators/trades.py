@@ -10,7 +10,7 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -200,14 +200,17 @@ def feed_quality(messages: DataFrame) -> DataFrame:
 
     A parsable message is redelivered when a parsable message with the same
     trade id and a smaller record id exists.  The first record id per trade
-    comes from a grouped ``min`` joined back on the trade id.
+    comes from one window over the trade id, so the feed is read and parsed
+    once; unparsable messages are keyed by their own record id, so they never
+    gather in one task.
     """
     parsed = parse_messages(messages)
-    firsts = (parsed.where(F.col("parsable")).groupBy("trade_id")
-              .agg(F.min("record_id").alias("_first")))
-    joined = parsed.join(firsts, "trade_id", "left")
-    redelivered = F.col("parsable") & (F.col("record_id") > F.col("_first"))
-    return (joined.withColumn("day", F.to_date("ingest_ts")).groupBy("day").agg(
+    ok = F.col("parsable")
+    key = F.when(ok, F.col("trade_id")).otherwise(F.col("record_id"))
+    first = F.min(F.col("record_id")).over(Window.partitionBy(ok, key))
+    staged = parsed.withColumn("_first", first)
+    redelivered = ok & (F.col("record_id") > F.col("_first"))
+    return (staged.withColumn("day", F.to_date("ingest_ts")).groupBy("day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("status") == "unparsable", 1)).alias("unparsable"),
         F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"),
