@@ -181,3 +181,21 @@ def test_checkpoint_folder_is_shared_and_reused(spark):
     assert first == checkpoint_dir(spark)
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(first) and b.startswith(first)
+
+
+def test_split_dataset_rewrites_whole_and_checks_columns(spark, tmp_path):
+    from tradewind.sources import datasets
+    root = str(tmp_path / "ds")
+    first = P.prepare_price_splits(series(spark, range(20), "A"))
+    datasets.write_price_splits(first, root)
+    # A rewrite holding only train rows must leave no stale validation or test split.
+    second = P.prepare_price_splits(series(spark, [1.0], "B")).withColumn("split", F.lit("train"))
+    datasets.write_price_splits(second, root)
+    back = datasets.read_price_splits(spark, root).collect()
+    assert [(r.series_id, r.split) for r in back] == [("B", "train")]
+    assert datasets.read_price_split(spark, root, "validation").count() == 0
+    # Made-up broken dataset without the scaled column: reading must fail, not substitute data.
+    broken = str(tmp_path / "broken")
+    first.drop("scaled").write.partitionBy("split").parquet(datasets.rows_path(broken))
+    with pytest.raises(datasets.MissingColumnsError):
+        datasets.read_price_split(spark, broken)
