@@ -111,10 +111,19 @@ def chronological_sort(clean: DataFrame) -> DataFrame:
 
 
 def _global_positions(sorted_df: DataFrame, order: list[str]) -> DataFrame:
-    """Attach a 0-based global position to rows sorted across partitions."""
-    with_part = sorted_df.withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*order)
-    numbered = with_part.withColumn("_local", F.row_number().over(local) - 1)
+    """Attach a 0-based global position to rows sorted across partitions.
+
+    The sorted rows are checkpointed first, so the pass that counts rows per
+    partition and the pass that numbers them see exactly the same partitions.
+    Inside a partition the position comes from ``monotonically_increasing_id``
+    (partition index in the upper bits, row number in the lower 33 bits), so
+    no further shuffle is needed; the per-partition offsets are a table with
+    one row per partition.
+    """
+    fixed = sorted_df.checkpoint(eager=True)
+    part = F.spark_partition_id().cast("long")
+    numbered = (fixed.withColumn("_part", part)
+                .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part"), 33)))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a tiny table whose size is the partition count.
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
