@@ -53,3 +53,12 @@ def test_quantiles_within_rank_error(spark, root, duck):
             ranks = [i + 1 for i, p in enumerate(sorted_prices) if p == value]
             assert ranks, f"{value} is not a trade price of {symbol} {day}"
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_delays_do_not_depend_on_the_session_time_zone(spark, root, duck):
+    # The feed spans a daylight-saving change in this zone (late October).
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        assert_same(feed.late_trade_report(spark, root), duck, feed.LATE_TRADES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -141,9 +141,21 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
                     "ingest_ts", "status", "reason"))
 
 
+def _seconds_since_epoch(c: str) -> Column:
+    """Seconds of a wall-clock timestamp since 1970-01-01 00:00, as a decimal.
+
+    Built from the day number and the time of day, so it never passes through
+    the session time zone (no daylight-saving shifts).
+    """
+    col = F.col(c)
+    day = F.unix_date(F.to_date(col)).cast("decimal(20,6)") * F.lit(86400)
+    clock = (F.hour(col) * 3600 + F.minute(col) * 60).cast("decimal(20,6)") + F.date_part(F.lit("SECOND"), col)
+    return day + clock
+
+
 def delay_seconds(later: str, earlier: str) -> Column:
-    """Fractional seconds from ``earlier`` to ``later``."""
-    return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)).cast("double") / F.lit(1e6)
+    """Fractional seconds from ``earlier`` to ``later`` (exact to the microsecond)."""
+    return (_seconds_since_epoch(later) - _seconds_since_epoch(earlier)).cast("double")
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:
