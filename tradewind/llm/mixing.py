@@ -163,3 +163,23 @@ def words_taken(mix: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much the default mix takes of every document of the ``documents`` table under ``root``."""
     return words_taken(mix_sources(spark.read.parquet(f"{root}/documents.parquet")))
+
+
+def mixed_texts(docs: DataFrame, **options) -> DataFrame:
+    """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``.
+
+    Takes the options of ``mix_sources``.  The document in which a source
+    reaches its target is whole: it is in if at least half of it is taken.
+    Documents without words are left out.  Rows that repeat an id, or have none,
+    are mixed one by one.
+    """
+    whole = F.when(2 * F.col("last") >= F.col("size"), F.col("pass_no"))
+    taken = (mix_sources(docs, **options).groupBy("doc_id", "source", "size", "start")
+             .agg(F.count_distinct(whole).alias("times")))
+    rows = taken.groupBy(F.coalesce("doc_id", F.lit(-2**63)).alias("_id")).agg(
+        F.sort_array(F.collect_list(F.struct("source", "size", "start", "times"))).alias("_rows"))
+    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id"), F.lit(-2**63)))
+    nth = F.row_number().over(W.partitionBy("_id").orderBy("source", F.regexp_count("text", F.lit(WORD))))
+    return (keyed.join(rows, "_id").withColumn("_nth", nth)
+            .withColumn("_time", F.explode(F.expr("array_repeat(0, int(get(_rows, _nth - 1).times))")))
+            .select(docs.columns))
