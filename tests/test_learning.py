@@ -73,7 +73,7 @@ def test_weights_round_trip_exactly(spark, fitted_small):
 def test_training_does_not_depend_on_input_partitioning(spark, small_root):
     prepared = prepared_rows(spark, small_root)
     train = W.sequence_windows(prepared, 10).where(F.col("split") == "train")
-    config = TrainConfig(epochs=1, batch_size=16, min_shards=3)
+    config = TrainConfig(epochs=1, batch_size=16, min_rows_per_shard=50, small_shards=3)
     a = fc.fit_forecaster(spark, train.repartition(1), None, 10, hidden=3, config=config)
     b = fc.fit_forecaster(spark, train.repartition(7, "idx"), None, 10, hidden=3, config=config)
     np.testing.assert_allclose(a.weights, b.weights, rtol=1e-6, atol=1e-9)
@@ -117,15 +117,25 @@ def test_lstm_against_baseline_scores_the_same_samples(spark, small_root, fitted
         assert r.lstm_better == (r.lstm_rmse < r.baseline_rmse)
 
 
-def test_weight_averaging_paths_agree(spark):
+def test_weights_are_averaged_by_rows(spark):
     from tradewind.models.trainer import average_weights
     rows = [(3, [1.0, 2.0, 0.5]), (1, [5.0, -2.0, 1.5])]
-    df = spark.createDataFrame(rows, "n long, w array<double>")
-    on_driver = average_weights(df, shards=2, size=2)
-    in_spark = average_weights(df)
-    np.testing.assert_allclose(on_driver[0], [2.0, 1.0])
-    np.testing.assert_allclose(in_spark[0], on_driver[0])
-    assert on_driver[1] == pytest.approx(0.75) and in_spark[1] == pytest.approx(0.75)
+    weights, loss = average_weights(spark.createDataFrame(rows, "n long, w array<double>"))
+    np.testing.assert_allclose(weights, [2.0, 1.0])
+    assert loss == pytest.approx(0.75)
+
+
+def test_each_series_trains_alone(spark):
+    from tradewind.models.trainer import TrainConfig
+    def prepared(bump):
+        rows = [(s, i, 10.0 + i % 5 + (bump if s == "B" else 0) * (i % 3), "train" if i < 30 else "validation")
+                for s in "AB" for i in range(45)]
+        df = spark.createDataFrame(rows, "series_id string, idx long, close double, split string")
+        return df.withColumn("lo", F.lit(10.0)).withColumn("hi", F.lit(20.0)).withColumn("scaled", (F.col("close") - 10) / 10)
+    config = TrainConfig(epochs=2, batch_size=8)
+    a, b = ({r.series_id: r for r in fc.fit_series_forecasters(prepared(x), 5, hidden=3, config=config).collect()} for x in (0, 2))
+    assert a["A"].weights == b["A"].weights and a["B"].weights != b["B"].weights
+    assert a["A"].lookback == 5 and len(a["A"].train_loss) == len(a["A"].val_loss) == 2 and len(a["A"].validation) == 10
 
 
 def test_replay_memory_equals_recent_transitions(spark):

@@ -108,24 +108,13 @@ def sample_transitions(transitions: DataFrame, k: int = BATCH_SIZE, seed: int =
 
     Each transition gets the keyed draw ``u``; the ``k`` smallest per agent win
     (ties by ``exp_id``).  Agents with fewer than ``k`` transitions give none.
-
-    The draw is uniform, so an agent with ``n`` rows has about ``n * t`` rows
-    with ``u <= t``.  A cut-off ``t`` well above ``k / n`` keeps a small
-    candidate set per agent; only those candidates are ranked.  An agent whose
-    candidate set falls short of ``k`` (a many-sigma event) is ranked over all
-    of its rows instead, so the result is always exact.
+    Spark ranks within each partition first, so only ``k`` rows per agent and
+    partition are shuffled.
     """
-    drawn = transitions.select("agent_id", "exp_id", step_draw(seed).alias("u"))
-    counts = drawn.groupBy("agent_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k)
-    margin = F.lit(float(k)) + F.lit(10.0) * F.sqrt(F.lit(float(k))) + F.lit(10.0)
-    cut = counts.select("agent_id", F.least(F.lit(1.0), margin / F.col("_n")).alias("_cut"))
-    cand = drawn.join(cut, "agent_id").where(F.col("u") <= F.col("_cut"))
-    short = (cand.groupBy("agent_id").agg(F.count(F.lit(1)).alias("_m"))
-             .where(F.col("_m") >= k).select("agent_id", F.lit(True).alias("_enough")))
-    cand = (drawn.join(cut, "agent_id").join(short, "agent_id", "left")
-            .where(F.col("_enough").isNull() | (F.col("u") <= F.col("_cut"))))
-    w = Window.partitionBy("agent_id").orderBy("u", "exp_id")
-    return (cand.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+    agent = Window.partitionBy("agent_id")
+    ranked = (transitions.select("agent_id", "exp_id", step_draw(seed).alias("u"))
+              .withColumn("_rank", F.row_number().over(agent.orderBy("u", "exp_id"))).where(F.col("_rank") <= k))
+    return (ranked.withColumn("_drawn", F.count(F.lit(1)).over(agent)).where(F.col("_drawn") == k)
             .select("agent_id", "exp_id", "u"))
 
 

@@ -27,7 +27,9 @@ TABLE_COLUMNS = ["series_id", "date", "close", "source_file", "line_no", "loaded
 def _existing(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -36,25 +36,22 @@ def _windows(spark: SparkSession, root: str, lookback: int = LOOKBACK):
     return prepared, windows
 
 
-# Fitted models of this process, keyed by their input tables and settings.
-# Training is seeded and does not depend on partitioning, so a model fitted
-# once for the same tables and settings is the model any later job would fit.
+# Fitted models of this process, keyed by the rows they were fitted on and their
+# settings.  Training is seeded and does not depend on partitioning, so the same
+# rows always give the same model; changed rows give another key.
 _FITTED: dict[tuple, object] = {}
 
 
-def _input_key(root: str, *tables: str) -> tuple:
-    stamps = []
-    for name in tables:
-        path = os.path.join(root, f"{name}.parquet")
-        stamps.append(os.path.getmtime(path) if os.path.exists(path) else None)
-    return (os.path.abspath(root), *tables, *stamps)
+def _content(*tables: DataFrame) -> tuple:
+    """A fingerprint of the rows of tables, whatever their order."""
+    return tuple(tuple(t.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first()) for t in tables)
 
 
 def fit_forecaster(spark: SparkSession, root: str, lookback: int = LOOKBACK, hidden: int = 64,
                    epochs: int = 10, batch_size: int = 32):
     prepared, windows = _windows(spark, root, lookback)
     windows = windows.checkpoint(eager=True)
-    key = ("lstm", _input_key(root, "market_csv"), lookback, hidden, epochs, batch_size)
+    key = ("lstm", _content(read_table(spark, root, "market_csv")), lookback, hidden, epochs, batch_size)
     fitted = _FITTED.get(key)
     if fitted is None:
         train = windows.where(F.col("split") == "train")
@@ -117,19 +114,14 @@ def load_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_lstm_forecaster(spark: SparkSession, root: str) -> DataFrame:
-    """Train on train windows; validation RMSE, MAE and direction accuracy per series in prices.
+    """Train one forecaster per series; validation RMSE, MAE and direction accuracy in prices.
 
-    The weights are saved with their lookback and the per-epoch losses are
-    written beside them.
+    The models are stored as one table keyed by series: weights, the lookback
+    they expect, and training and validation loss per epoch.
     """
-    prepared, windows, fitted = fit_forecaster(spark, root)
-    path = scratch_path(spark, "forecaster")
-    scaler = prepared.groupBy("series_id").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    model_store.save_model(spark, path, FORECASTER_ID, "lstm", fitted.lookback, fitted.model.layout,
-                           fitted.weights, scaler)
-    fc.history_frame(spark, fitted).write.mode("overwrite").parquet(os.path.join(path, "history"))
-    val = windows.where(F.col("split") == "validation")
-    return fc.evaluate_in_prices(spark, fitted, val, scaler)
+    path = os.path.join(scratch_path(spark, "forecasters"), "models")
+    fc.fit_series_forecasters(prepared_rows(spark, root), LOOKBACK).write.parquet(path)
+    return fc.series_scores(spark.read.parquet(path))
 
 
 def forecast_lstm_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +206,7 @@ def policy_states(spark: SparkSession, root: str, lookback: int = LOOKBACK) -> D
 
 
 def train_dqn(spark: SparkSession, root: str, episodes: int = 50):
-    key = ("dqn", _input_key(root, "market_csv", "forecast_log"), episodes)
+    key = ("dqn", _content(read_table(spark, root, "market_csv"), read_table(spark, root, "forecast_log")), episodes)
     if key in _FITTED:
         return _FITTED[key]
     workdir = scratch_path(spark, "policy")

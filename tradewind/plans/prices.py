@@ -17,8 +17,8 @@ from tradewind.operators import latest as latest_ops
 from tradewind.operators import prices as ops
 from tradewind.operators import windows as win_ops
 from tradewind.session import scratch_path
-from tradewind.sources import datasets
-from tradewind.sources.tables import read_table
+from tradewind.sources import datasets, tables
+from tradewind.sources.tables import read_table, write_market_csv
 
 
 def market_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -37,6 +37,20 @@ def prepared_rows(spark: SparkSession, root: str) -> DataFrame:
     return ops.prepare_price_splits(clean_bars(spark, root))
 
 
+# --- CSV files --------------------------------------------------------------
+
+MARKET_LINES_SQL = """
+select source_file, line_no, ticker, date, open, high, low, close, adj_close, volume, loaded_at
+from market_csv"""
+
+
+def scan_market_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The raw daily bars, stored as CSV files in the shared folder and scanned from there as text."""
+    target = scratch_path(spark, "historic_csv")
+    write_market_csv(read_table(spark, root, "market_csv"), target)
+    return tables.scan_market_csv(spark, target)
+
+
 # --- typing and cleaning ---------------------------------------------------
 
 _TRIMMED_CLOSE = r"regexp_replace(close, '^\s+|\s+$', '', 'g')"
@@ -238,9 +252,7 @@ MINMAX_TRANSFORM_SQL = f"select series_id, idx, close, scaled from ({PREPARED_RO
 
 def minmax_transform(spark: SparkSession, root: str) -> DataFrame:
     """Every clean close scaled into [0, 1] by its series' min and max."""
-    clean = clean_bars(spark, root)
-    indexed = ops.row_index(clean)
-    return ops.minmax_transform(indexed, ops.minmax_fit(clean)).select("series_id", "idx", "close", "scaled")
+    return prepared_rows(spark, root).select("series_id", "idx", "close", "scaled")
 
 
 MINMAX_INVERSE_SQL = f"""
@@ -251,11 +263,8 @@ from (select *, min(close) over (partition by series_id) as lo,
 
 def minmax_inverse(spark: SparkSession, root: str) -> DataFrame:
     """Scaled closes mapped back to prices with the series scaler."""
-    clean = clean_bars(spark, root)
-    scaler = ops.minmax_fit(clean)
-    scaled = ops.minmax_transform(ops.row_index(clean), scaler)
-    restored = ops.minmax_inverse(scaled.withColumn("restored", F.col("scaled")), scaler, cols=("restored",))
-    return restored.select("series_id", "idx", "scaled", "restored")
+    restored = ops.unscale_value(F.col("scaled"), F.col("lo"), F.col("hi"))
+    return prepared_rows(spark, root).select("series_id", "idx", "scaled", restored.alias("restored"))
 
 
 def prepare_price_splits(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ MARKET_ROWS_SCHEMA = T.StructType(
     + [T.StructField("loaded_at", T.TimestampNTZType(), True)])
 
 # Text standing for "no value" inside the CSV reader; never part of real data.
-NULL_MARKER = "\u0000null\u0000"
+NULL_MARKER = "\\N"
 
 TRADE_MESSAGES_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType(), True),
@@ -54,56 +54,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*casts)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow input over the cluster's cores before heavy per-row work.
+# Every field of a stored line as text: the fields of the bar, its file, line number and load time.
+MARKET_LINES_SCHEMA = T.StructType([T.StructField(f.name, T.StringType(), True) for f in MARKET_ROWS_SCHEMA.fields])
+
+# Text stays as written: padding, empty strings (quoted) and nulls (the marker) survive a round trip.
+_CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                "nullValue": NULL_MARKER, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-    A large input already arrives in many partitions and is returned as is;
-    only an input with fewer partitions than the default parallelism (a few
-    big files) is redistributed, so parsing does not run on a single core.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
 
+def write_market_csv(rows: DataFrame, path: str) -> None:
+    """Write raw daily-bar rows as headered CSV files to a new folder."""
+    rows.select(*MARKET_ROWS_SCHEMA.fieldNames()).write.options(**_CSV_OPTIONS, emptyValue='""').csv(path)
 
-def scan_market_csv(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
-    """Read a folder or glob of headered daily-bar CSV files as all-text rows.
 
-    No type inference: every field stays text exactly as written, padding and
-    empty strings included (an unquoted empty field is null, a quoted one is
-    the empty string).  Each row carries its file path (relative to ``base``
-    when given), its line number in the file (the header is line 1) and the
-    load time, taken from the file's modification time.
+def scan_market_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder or glob of headered daily-bar CSV files, one row per line.
 
-    Each file is read whole by one task (``binaryFile``), so line numbers are
-    exact; files are spread across tasks, and parsing runs as built-in
-    expressions (``split``, ``posexplode``, ``from_csv``).
+    The schema is explicit and all text, so nothing is inferred and large files
+    are split between tasks; only the line number and the load time are typed.
     """
-    files = spark.read.format("binaryFile").load(path)
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = (files
-             .select(F.col("path"), F.col("modificationTime").alias("_mtime"),
-                     F.posexplode(F.split(text, r"\r?\n")).alias("_pos", "_line"))
-             # The header is line 1; a final line break leaves one empty tail line.
-             .where((F.col("_pos") > 0) & (F.col("_line") != "")))
-    # An unquoted empty field is read as the ``nullValue`` text and then
-    # turned into null; a marker that never occurs in data keeps a quoted
-    # empty field ("") as the empty string.
-    csv_options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                   "mode": "PERMISSIVE", "nullValue": NULL_MARKER, "emptyValue": ""}
-    parsed = F.from_csv(F.col("_line"), MARKET_CSV_SCHEMA.simpleString(), csv_options)
-    source = F.col("path")
-    if base is not None:
-        prefix = base.rstrip("/") + "/"
-        source = F.regexp_replace(source, "^(file:)?" + _regex_escape(prefix.replace("file:", "")), "")
-    return lines.select(
-        source.alias("source_file"),
-        (F.col("_pos") + 1).cast("long").alias("line_no"),
-        *[parsed[f].alias(f) for f in MARKET_CSV_FIELDS],
-        F.col("_mtime").cast(T.TimestampNTZType()).alias("loaded_at"))
-
-
-def _regex_escape(text: str) -> str:
-    import re
-    return re.escape(text)
+    lines = spark.read.schema(MARKET_LINES_SCHEMA).options(**_CSV_OPTIONS, emptyValue="").csv(path)
+    typed = {f.name: F.col(f.name).cast(f.dataType).alias(f.name) for f in MARKET_ROWS_SCHEMA.fields}
+    return lines.select(*typed.values())

@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind.operators import trades as ops
-from tradewind.sources.tables import TRADE_MESSAGES_SCHEMA, spread
+from tradewind.sources.tables import TRADE_MESSAGES_SCHEMA
 
 # Trades table layout: the trade columns plus the trade-day partition column.
 STORED_TRADES_SCHEMA = T.StructType(list(ops.TRADES_SCHEMA.fields)
                                     + [T.StructField("trade_date", T.DateType())])
 
+# What tells messages apart: offsets and record ids repeat across partitions of a broker.
+MESSAGE_KEY = ["kafka_partition", "kafka_offset", "record_id"]
+
 QUARANTINE_COLUMNS = ["record_id", "kafka_partition", "kafka_offset", "msg_key", "payload",
                       "ingest_ts", "status", "reason"]
 
@@ -68,7 +71,9 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str) -> DataF
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -92,7 +97,7 @@ class TradeIngestWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Parse each message once; both writes read the cached parse.
-        parsed = ops.parse_messages(spread(batch)).persist()
+        parsed = ops.parse_messages(batch).persist()
         try:
             self._write_quarantine(spark, parsed)
             self._write_trades(spark, parsed)
@@ -101,7 +106,13 @@ class TradeIngestWriter:
 
     def _write_trades(self, spark: SparkSession, parsed: DataFrame) -> None:
         good = ops.trade_rows(parsed.where(F.col("status") == "good"))
-        fresh = ops.first_deliveries(good).withColumn("trade_date", F.to_date("trade_ts")).persist()
+        first = ops.first_deliveries(good).withColumn("trade_date", F.to_date("trade_ts")).persist()
+        try:
+            self._append_new(spark, first)
+        finally:
+            first.unpersist()
+
+    def _append_new(self, spark: SparkSession, fresh: DataFrame) -> None:
         stored = _read_or_none(spark, self.trades_path, STORED_TRADES_SCHEMA)
         if stored is not None:
             seen = _partitions_of(stored, "trade_date", fresh).select("trade_date", "trade_id")
@@ -110,15 +121,14 @@ class TradeIngestWriter:
         # is written by many tasks.
         (fresh.select(*STORED_TRADES_SCHEMA.fieldNames())
          .write.mode("append").partitionBy("trade_date").parquet(self.trades_path))
-        fresh.unpersist()
 
     def _write_quarantine(self, spark: SparkSession, parsed: DataFrame) -> None:
         bad = ops.quarantine_rows(parsed).withColumn("ingest_date", F.to_date("ingest_ts"))
         schema = T.StructType(list(bad.schema.fields))
         stored = _read_or_none(spark, self.quarantine_path, schema)
         if stored is not None:
-            seen = _partitions_of(stored, "ingest_date", bad).select("ingest_date", "record_id")
-            bad = bad.join(seen, ["ingest_date", "record_id"], "left_anti")
+            seen = _partitions_of(stored, "ingest_date", bad).select("ingest_date", *MESSAGE_KEY)
+            bad = bad.join(seen, ["ingest_date", *MESSAGE_KEY], "left_anti")
         bad.write.mode("append").partitionBy("ingest_date").parquet(self.quarantine_path)
 
 
