@@ -62,7 +62,7 @@ class ItemIndex:
         words = [terms(text) for text in texts]
         self.parts = [[runs(terms(part)) for part in question_and_answer(text)] for text in texts]
         lengths = np.array([len(w) for w in words], dtype=float)
-        usual = lengths.mean() or 1.0
+        usual = max(1.0, lengths.sum() / max(1, len(lengths)))
         self.span = int(lengths.max(initial=1))
         pairs = [np.unique(w, return_counts=True) for w in words]
         term = np.concatenate([np.zeros(0, dtype=np.uint64), *(p[0] for p in pairs)])
