@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window as W, functions as F
 
-from tradewind.session import ship_package
+from tradewind.session import checkpoint_dir, ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1024
@@ -136,6 +136,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     spark = docs.sparkSession
     ship_package(spark)
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    checkpoint_dir(spark)
+    sized = sized.checkpoint()  # each text is counted once
     sources = source_targets(sized, weights, share, repeats)
     known = spark.createDataFrame(
         [(n, *row) for n, row in enumerate(sources.astype(object).where(sources.notna(), None).itertuples(index=False))],
