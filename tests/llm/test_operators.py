@@ -144,16 +144,18 @@ def test_digit_permutation_is_one_to_one(spark):
     assert sorted(got) == [f"{i:03}" for i in range(1000)] and got != sorted(got)
 
 
-def test_web_archive_records():
+def test_web_archive_records(spark):
     page = '<title>A &amp; B</title><script>x="</p>"</script><p>One <b>two</b></p><!-- no --><a href="/x?a=1&amp;b=2">link</a>'
     source = {"record_id": "<urn:uuid:1>", "target_uri": "http://h.example/", "date": "2020-01-01T00:00:00Z", "http_headers": {"Server": "s"}, "payload": page}
-    metadata, text = warc.derive(source)
+    kinds = "record_id string, target_uri string, date string, http_headers map<string, string>, payload string"
+    derived = lambda response: warc.derive_records(spark.createDataFrame([tuple(response.values())], kinds)).collect()
+    metadata, text = derived(source)
     assert text["content"] == "One two\nlink" and text["refers_to"] == metadata["refers_to"] == "<urn:uuid:1>"
     assert '"url": "http://h.example/x?a=1&b=2"' in metadata["content"] and '"title": "A & B"' in metadata["content"]
     head, body = text["record"].split("\r\n\r\n", 1)
     assert f"Content-Length: {len(text['content'].encode())}" in head and body == text["content"] + "\r\n\r\n"
     assert f"WARC-Block-Digest: {warc.digest(text['content'].encode())}" in head
-    empty = warc.derive({**source, "payload": None, "http_headers": None, "target_uri": None, "date": None})
+    empty = derived({**source, "payload": None, "http_headers": None, "target_uri": None, "date": None})
     assert empty[1]["content"] == "" and "WARC-Date" not in empty[1]["record"]
 
 

@@ -13,12 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window as W, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tradewind.session import ship_package
 
 UNDETERMINED = "und"
-#: Documents sampled for each language, and the characters taken from the middle of each.
+#: Documents sampled for each language on average, and the characters taken from the middle of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 400, 400
 #: Long texts are compressed piece by piece, so that the dictionary matters throughout.
 PIECE = 8192
@@ -29,16 +29,18 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
-    """Sample text of each ``lang`` in ``docs``, at most ``SAMPLE_DOCUMENTS`` documents of it.
+    """Sample text of each ``lang`` in ``docs``, from about ``SAMPLE_DOCUMENTS`` documents of it.
 
-    Documents without a language or text teach nothing.
+    A hash of its id draws a document with the same chance as all others of its
+    language, so that no task ranks a whole language.  Languages with fewer
+    documents use them all.  Documents without a language or text teach nothing.
     """
-    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = (docs.filter("lang is not null and text is not null").select("doc_id", "lang")
-             .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= SAMPLE_DOCUMENTS).select("doc_id", "lang"))
+    taught = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = taught.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
+    drawn = taught.join(F.broadcast(sizes), "lang").filter(place * F.col("_size") < SAMPLE_DOCUMENTS)
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_CHARACTERS) / 2)).cast("int")
-    parts = (docs.select("doc_id", "lang", "text").join(F.broadcast(drawn.distinct()), ["doc_id", "lang"])
-             .select("lang", "doc_id", F.substring("text", middle, F.lit(SAMPLE_CHARACTERS)).alias("part")).toPandas())
+    parts = drawn.select("lang", "doc_id", F.substring("text", middle, F.lit(SAMPLE_CHARACTERS)).alias("part")).toPandas()
     return {lang: plain_letters("\n".join(rows.sort_values(["doc_id", "part"])["part"]))
             for lang, rows in parts.groupby("lang")}
 

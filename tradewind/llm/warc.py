@@ -31,17 +31,21 @@ _SPACES = re.compile(r"[^\S\n]+")
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 
 
-def page_text(page: str) -> str:
-    """The visible text of an HTML page, one line per block, without blank lines."""
-    body = _TITLE.sub("", _HIDDEN.sub(" ", page))
+def without_hidden(page: str) -> str:
+    """An HTML page without its comments, scripts, styles and templates."""
+    return _HIDDEN.sub(" ", page)
+
+
+def page_text(visible: str) -> str:
+    """The text of an HTML page without hidden parts, one line per block, without blank lines."""
+    body = _TITLE.sub("", visible)
     body = _TAG.sub(lambda tag: "" if (tag[1] or "").lower() in _INLINE else "\n", body)
     lines = _SPACES.sub(" ", html.unescape(body)).split("\n")
     return "\n".join(line for part in lines if (line := part.strip()))
 
 
-def page_outline(page: str, address: str) -> dict:
-    """Title and links of an HTML page; links are made absolute where they are valid."""
-    visible = _HIDDEN.sub(" ", page)
+def page_outline(visible: str, address: str) -> dict:
+    """Title and links of an HTML page without hidden parts; links are made absolute where they are valid."""
     title = _TITLE.search(visible)
     links = []
     for tag, *targets in _LINK.findall(visible):
@@ -70,17 +74,17 @@ def _record(kind: str, content_type: str, content: str, response: Mapping, sourc
     header = "".join(f"{name}: {_SPACES.sub(' ', str(value)).replace(chr(10), ' ')}\r\n" for name, value in fields.items() if value is not None)
     return {"warc_type": kind, "record_id": record_id, "refers_to": response["record_id"], "target_uri": response["target_uri"],
             "source_digest": source_digest, "block_digest": fields["WARC-Block-Digest"], "content_length": len(block),
-            "content": content, "record": f"WARC/1.1\r\n{header}\r\n{content}\r\n\r\n"}
+            "content": content, "header": f"WARC/1.1\r\n{header}\r\n"}
 
 
 def derive(response: Mapping) -> list[dict]:
     """The metadata and the conversion record of one response."""
     page = response["payload"] or ""
-    source_digest = digest(page.encode())
+    source_digest, visible = digest(page.encode()), without_hidden(page)
     headers = dict(response["http_headers"] or {})
-    outline = {"headers": headers, "payload_digest": source_digest, **page_outline(page, response["target_uri"] or "")}
+    outline = {"headers": headers, "payload_digest": source_digest, **page_outline(visible, response["target_uri"] or "")}
     return [_record("metadata", "application/json", json.dumps(outline, ensure_ascii=False), response, source_digest),
-            _record("conversion", "text/plain", page_text(page), response, source_digest)]
+            _record("conversion", "text/plain", page_text(visible), response, source_digest)]
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
@@ -99,16 +103,18 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ship_package(responses.sparkSession)
     fields = ("record_id", "target_uri", "date", "http_headers", "payload")
     result = ("warc_type string, record_id string, refers_to string, target_uri string, source_digest string, "
-              "block_digest string, content_length long, content string, record string")
-    names = [field.split()[0] for field in result.split(", ")]
+              "block_digest string, content_length long, content string, header string")
+    names = [field.split()[0] for field in result.split(", ")][:-1]
 
     @F.pandas_udf(f"array<struct<{', '.join(f.replace(' ', ': ') for f in result.split(', '))}>>")
     def records(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([derive(dict(zip(fields, row))) for row in zip(*batch)], dtype=object)
 
-    kept = [c for c in responses.columns if c not in (*fields, *names)]
-    return responses.select(*kept, F.explode(records(*fields)).alias("_derived")).select(*kept, "_derived.*")
+    kept = [c for c in responses.columns if c not in (*fields, *names, "record")]
+    record = F.concat("_derived.header", "_derived.content", F.lit("\r\n\r\n")).alias("record")
+    return (responses.select(*kept, F.explode(records(*fields)).alias("_derived"))
+            .select(*kept, *[f"_derived.{name}" for name in names], record))
 
 
 def write_records(records: DataFrame, path: str) -> None:
