@@ -81,22 +81,73 @@ def test_training_does_not_depend_on_input_partitioning(spark, small_root):
 
 def test_policy_training_mechanics(spark, small_root):
     states = learning.policy_states(spark, small_root, lookback=10)
-    workdir = tempfile.mkdtemp(prefix="policy-")
     config = pol.PolicyConfig(episodes=3, lookback=10, hidden=(8, 4), capacity=50)
-    fitted, transitions = pol.train_policy(spark, states, workdir, config)
-    results = pol.episode_results(spark, transitions).collect()
+    trained = pol.train_policies(spark, states, tempfile.mkdtemp(prefix="policy-"), config)
+    results = pol.episode_results(spark, trained.transitions).collect()
     steps = {r.series_id: r["count"] for r in states.groupBy("series_id").count().collect()}
-    assert {r.episode for r in results} == {1, 2, 3}
+    assert {(r.series_id, r.episode) for r in results} == {(s, e) for s in steps for e in (1, 2, 3)}
     for r in results:
         # Steps t = L .. n-2: one fewer than the states (the last state is only a next state).
         assert r.n_steps == steps[r.series_id] - 1
         assert r.epsilon == pytest.approx(0.995 ** r.episode)
-    stored = spark.read.parquet(transitions)
-    assert stored.where(F.col("done")).groupBy("series_id", "episode").count().where("count != 1").count() == 0
-    greedy = pol.greedy_backtest(spark, states, fitted).collect()
+    assert "state" not in spark.read.parquet(trained.transitions).columns
+    policies = pol.read_policies(spark, trained.policies)
+    assert {r.series_id for r in policies.collect()} == set(steps)
+    greedy = pol.greedy_backtest(states, policies, config).collect()
     assert {r.series_id for r in greedy} == set(steps)
 
 
+def _made_up_states(spark, bump: float):
+    """Two short series; ``bump`` changes the prices of the second one only."""
+    rows = [(s, i, 10.0 + i % 4 + (bump * (i % 3) if s == "B" else 0.0)) for s in "AB" for i in range(12)]
+    closes = {(s, i): c for s, i, c in rows}
+    return spark.createDataFrame(
+        [(s, i, c, [closes[s, i - 2], closes[s, i - 1], 0.0]) for s, i, c in rows if i >= 2],
+        "series_id string, idx long, close double, state array<double>")
+
+
+def test_each_policy_learns_from_its_own_series(spark):
+    config = pol.PolicyConfig(episodes=2, lookback=2, hidden=(4,), capacity=15, batch_size=4)
+    runs = []
+    for bump in (0.0, 2.0):
+        trained = pol.train_policies(spark, _made_up_states(spark, bump), tempfile.mkdtemp(prefix="policy-"), config)
+        runs.append({r.series_id: r.weights for r in pol.read_policies(spark, trained.policies).collect()})
+    assert runs[0]["A"] == runs[1]["A"] and runs[0]["B"] != runs[1]["B"]
+
+
+def test_refit_moves_values_towards_rewards(spark):
+    config = pol.PolicyConfig(lookback=2, hidden=(8,), gamma=0.0, lr=0.02, batch_size=4)
+    days = pol.trading_days(_made_up_states(spark, 0.0).where("series_id = 'A'"))
+    replay = days.where("idx <= last_step").select(
+        "series_id", F.lit(1).alias("episode"), "idx", F.lit(1).alias("action"), F.lit(3.0).alias("reward"))
+    policies = spark.createDataFrame([("A", None)], "series_id string, weights array<double>")
+    losses = []
+    for episode in range(6):
+        policies = spark.createDataFrame(pol.refit_policies(days, policies, replay, config, episode).collect(), pol.POLICY_SCHEMA)
+        losses.append(policies.first().td_loss)
+    assert losses[-1] < losses[0] / 2
+
+
+def test_next_day_decisions_use_the_latest_closes_only(spark):
+    import datetime as dt
+    config = pol.PolicyConfig(lookback=5, hidden=(4,))
+    network, forecaster = pol.q_network(5, (4,)), LSTMRegressor(hidden=3)
+    def bars(first):
+        rows = [(s, dt.date(2024, 1, 1) + dt.timedelta(days=i), first if i < 3 else 10.0 + i % 4)
+                for s, n in (("A", 12), ("flat", 12), ("short", 9)) for i in range(n)]
+        return spark.createDataFrame(rows, "series_id string, date date, close double")
+    models = spark.createDataFrame([(s, 10.0, 10.0 if s == "flat" else 14.0, forecaster.init(1).tolist()) for s in ("A", "flat", "short")],
+                                   "series_id string, lo double, hi double, weights array<double>")
+    policies = spark.createDataFrame([(s, network.init(2).tolist()) for s in ("A", "flat", "short")], "series_id string, weights array<double>")
+    a, b = ([tuple(r) for r in learning.decide_next_day(bars(x), models, policies, config, hidden=3, min_bars=10).orderBy("series_id").collect()]
+            for x in (11.0, 99.0))
+    assert a == b and [r[0] for r in a] == ["A", "flat"]
+    for _, as_of, last, predicted, trend, action in a:
+        assert as_of == dt.date(2024, 1, 12) and last == 13.0 and np.isfinite(predicted)
+        assert trend == ("Hausse" if predicted > last else "Baisse") and action in (0, 1, 2)
+    assert a[1][3] == 10.0  # a constant series keeps its only price
+
+
 def test_q_values_give_three_values_per_state(spark, small_root):
     df = learning.q_values(spark, small_root)
     rows = df.collect()

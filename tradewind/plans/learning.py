@@ -11,16 +11,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.functions.trend import trend_label
 from tradewind.models import forecaster as fc
 from tradewind.models import policy as pol
-from tradewind.models.nn import LSTMRegressor
-from tradewind.models.trainer import TrainConfig
+from tradewind.models.nn import LSTMRegressor, relative_state
+from tradewind.models.trainer import TrainConfig, single_threaded_workers
 from tradewind.operators import experience as exp_ops
 from tradewind.operators import windows as win_ops
 from tradewind.operators.latest import latest_forecasts
+from tradewind.operators.prices import scale_value, unscale_value
 from tradewind.plans.prices import merged_bars, prepared_rows
 from tradewind.session import scratch_path
 from tradewind.sources import models as model_store
@@ -73,7 +77,6 @@ def lstm_predict(spark: SparkSession, root: str) -> DataFrame:
     prepared, windows, fitted = fit_forecaster(spark, root)
     scored = fc.predict_windows(spark, fitted, windows)
     scaler = prepared.groupBy("series_id").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    from tradewind.operators.prices import unscale_value
     return (scored.join(scaler, "series_id")
             .select("series_id", "split", "idx", "predicted_scaled",
                     unscale_value(F.col("predicted_scaled"), F.col("lo"), F.col("hi")).alias("predicted")))
@@ -132,7 +135,6 @@ def forecast_lstm_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     validation rows, in price units.
     """
     from tradewind.operators.forecasts import trailing_mean_samples
-    from tradewind.operators.prices import unscale_value
     prepared, windows, fitted = fit_forecaster(spark, root)
     val = windows.where(F.col("split") == "validation")
     scored = fc.predict_windows(spark, fitted, val)
@@ -205,30 +207,78 @@ def policy_states(spark: SparkSession, root: str, lookback: int = LOOKBACK) -> D
     return win_ops.state_vectors(ready, forecasts, lookback, keep_close=True)
 
 
-def train_dqn(spark: SparkSession, root: str, episodes: int = 50):
+def train_policies(spark: SparkSession, root: str, episodes: int = 50) -> pol.TrainedPolicies:
     key = ("dqn", _content(read_table(spark, root, "market_csv"), read_table(spark, root, "forecast_log")), episodes)
-    if key in _FITTED:
-        return _FITTED[key]
-    workdir = scratch_path(spark, "policy")
-    config = pol.PolicyConfig(episodes=episodes)
-    fitted, transitions = pol.train_policy(spark, policy_states(spark, root), workdir, config)
-    model_store.save_model(spark, os.path.join(workdir, "model"), "dqn", "q_network", fitted.lookback,
-                           fitted.model.layout, fitted.weights)
-    _FITTED[key] = (fitted, transitions, workdir)
+    if key not in _FITTED:
+        _FITTED[key] = pol.train_policies(spark, policy_states(spark, root), scratch_path(spark, "policy"),
+                                          pol.PolicyConfig(episodes=episodes))
     return _FITTED[key]
 
 
 def train_dqn_policy(spark: SparkSession, root: str) -> DataFrame:
-    """Deep Q-learning per series over 50 episodes: steps, profit and epsilon per episode.
+    """Deep Q-learning of a policy per series over 50 episodes: steps, profit and epsilon per episode.
 
-    Transitions are kept as a table (one folder per episode) and the final
+    Transitions are kept as a table (one folder per episode) and each series'
     policy weights are saved beside them.
     """
-    _, transitions, _ = train_dqn(spark, root)
-    return pol.episode_results(spark, transitions)
+    return pol.episode_results(spark, train_policies(spark, root).transitions)
 
 
 def greedy_policy_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Train the policy, then backtest it greedily on every ready series: profit per series."""
-    fitted, _, _ = train_dqn(spark, root)
-    return pol.greedy_backtest(spark, policy_states(spark, root), fitted)
+    """Train the policies, then backtest each greedily on its series: profit per series."""
+    trained = train_policies(spark, root)
+    single_threaded_workers(spark)
+    return pol.greedy_backtest(policy_states(spark, root), pol.read_policies(spark, trained.policies), trained.config)
+
+
+# Fewest daily closes of a series whose forecaster has a training sample: 70 % of them exceed the look-back.
+MIN_SIGNAL_BARS = 88
+
+
+def next_day_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The next trading day's forecast, trend and decision of every series with enough history.
+
+    Both models are trained, stored and loaded again from their tables.
+    """
+    forecasters = os.path.join(scratch_path(spark, "forecasters"), "models")
+    fc.fit_series_forecasters(prepared_rows(spark, root), LOOKBACK).write.parquet(forecasters)
+    trained = train_policies(spark, root)
+    return decide_next_day(merged_bars(spark, root), spark.read.parquet(forecasters),
+                           pol.read_policies(spark, trained.policies), trained.config)
+
+
+def decide_next_day(bars: DataFrame, forecasters: DataFrame, policies: DataFrame, config: pol.PolicyConfig,
+                    hidden: int = 64, min_bars: int = MIN_SIGNAL_BARS) -> DataFrame:
+    """Apply stored forecasters and policies to the latest closes of each series.
+
+    ``action`` is the policy's best-valued one (0 hold, 1 buy, 2 sell), given the
+    latest closes and the forecast.  Series with fewer than ``min_bars`` bars or
+    without stored models give no row.
+    """
+    newest = Window.partitionBy("series_id").orderBy(F.col("date").desc())
+    latest = (bars.select("series_id", "date", "close").withColumn("_age", F.row_number().over(newest))
+              .where(F.col("_age") <= config.lookback).groupBy("series_id")
+              .agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("_bars")))
+    ready = bars.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_bars)
+    inputs = (latest.join(ready.select("series_id"), "series_id")
+              .join(forecasters.select("series_id", "lo", "hi", F.col("weights").alias("forecaster")), "series_id")
+              .join(policies.select("series_id", F.col("weights").alias("policy")), "series_id")
+              .select("series_id", F.element_at("_bars.date", -1).alias("as_of"), F.col("_bars.close").alias("closes"),
+                      F.transform("_bars.close", lambda c: scale_value(c, F.col("lo"), F.col("hi"))).alias("scaled"),
+                      "lo", "hi", "forecaster", "policy"))
+    forecaster, network = LSTMRegressor(hidden=hidden), pol.q_network(config.lookback, config.hidden)
+    single_threaded_workers(bars.sparkSession)
+
+    def decide(rows: pd.DataFrame) -> pd.DataFrame:
+        row = rows.iloc[0]
+        closes, scaled = (np.array(row[c], dtype=np.float64) for c in ("closes", "scaled"))
+        forecast = np.ravel(forecaster.forward(np.array(row["forecaster"]), scaled[None, :]))[0]
+        predicted = row["lo"] + float(forecast) * (row["hi"] - row["lo"])
+        values = network.forward(np.array(row["policy"]), relative_state(np.append(closes, predicted)[None, :]))[0]
+        return pd.DataFrame({"series_id": [row["series_id"]], "as_of": [row["as_of"]], "last_close": [closes[-1]],
+                             "predicted": [predicted], "action": [int(values.argmax())]})
+
+    decided = inputs.groupBy("series_id").applyInPandas(
+        decide, "series_id string, as_of date, last_close double, predicted double, action int")
+    return decided.select("series_id", "as_of", "last_close", "predicted",
+                          trend_label("predicted", "last_close").alias("trend"), "action")
