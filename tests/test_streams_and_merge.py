@@ -60,16 +60,15 @@ def test_minute_bars_do_not_depend_on_batching(spark, root):
     src_folder = _split_messages(spark, root, 4)
     all_messages = read_table(spark, root, "trade_messages")
     want = trades.minute_bars(trades.on_time_for_minute_bars(trades.deduplicated_trades(all_messages)))
-    bars_path = os.path.join(base, "minute")
+    bars_path, clock = os.path.join(base, "minute"), os.path.join(base, "clock")
     # One arrival slice per micro-batch, with a stop and restart in between.
     first = stream.message_stream(spark, os.path.join(src_folder, "part[01]"), max_files_per_trigger=1)
-    stream.start_minute_bars(first, bars_path, os.path.join(base, "c")).awaitTermination()
+    stream.start_minute_bars(first, bars_path, os.path.join(base, "c"), clock_path=clock).awaitTermination()
     rest = stream.message_stream(spark, os.path.join(src_folder, "part*"), max_files_per_trigger=1)
-    stream.start_minute_bars(rest, bars_path, os.path.join(base, "c")).awaitTermination()
-    emitted = spark.read.parquet(bars_path)
-    assert emitted.count() == emitted.select("symbol", "minute").distinct().count()
-    got = stream.flush_open_minute_bars(spark, trades.deduplicated_trades(all_messages), bars_path)
-    assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(want.select(*got.columns)))
+    for _ in range(2):  # a run after the feed has ended appends nothing
+        stream.finish_minute_bars(rest, bars_path, os.path.join(base, "c"), clock)
+        got = stream.read_minute_bars(spark, bars_path)
+        assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(want.select(*got.columns)))
 
 
 def test_merge_is_idempotent_and_order_free(spark, root):

@@ -114,10 +114,9 @@ def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars of on-time trades, appended once final, streamed from the messages."""
     base = scratch_path(spark, "minute_bars")
     bars_path = os.path.join(base, "bars")
-    src = stream.message_stream(spark, message_table_glob(root))
-    q = stream.start_minute_bars(src, bars_path, os.path.join(base, "checkpoint"))
-    q.awaitTermination()
-    return stream.flush_open_minute_bars(spark, trades(spark, root), bars_path)
+    stream.finish_minute_bars(stream.message_stream(spark, message_table_glob(root)), bars_path,
+                              os.path.join(base, "checkpoint"), os.path.join(base, "clock"))
+    return stream.read_minute_bars(spark, bars_path)
 
 
 LATE_TRADES_SQL = f"""

@@ -19,6 +19,7 @@ together with the checkpointed source offsets.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
@@ -216,10 +217,11 @@ def read_daily_bars(spark: SparkSession, bars_path: str) -> DataFrame:
 
 # --- minute bars: appended once when final --------------------------------------
 
-MINUTE_BAR_COLUMNS = ["symbol", "minute", "open", "high", "low", "close", "volume", "trades"]
+MINUTE_BAR_LATENESS = dt.timedelta(minutes=10)
+CLOCK_SCHEMA = T.StructType([T.StructField("trade_ts", T.TimestampNTZType())])
 
 
-def minute_bar_stream(messages: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+def minute_bar_stream(messages: DataFrame, clock: DataFrame | None = None) -> DataFrame:
     """Minute bars of on-time trades from the raw message stream, final under a watermark.
 
     Each message is judged by its own delay: a message delivered more than
@@ -230,44 +232,68 @@ def minute_bar_stream(messages: DataFrame, lateness: str = "10 minutes") -> Data
     the watermark (largest trade time seen minus ten minutes) never passes an
     on-time trade's time, so no on-time trade is dropped and each bar is
     emitted once, when its minute can no longer change.
+
+    ``clock`` is a stream of times without trades, which only move the watermark.
     """
     trades = ops.trade_rows(ops.parse_messages(messages)).where(F.col("status") == "good")
+    on_time = ops.on_time_for_minute_bars(trades).select("trade_id", "symbol", "trade_ts", "price", "qty")
+    if clock is not None:
+        on_time = on_time.unionByName(clock, allowMissingColumns=True)
     # Watermarks need a zoned timestamp; with the session zone at UTC the
     # wall-clock values are unchanged.
-    on_time = (ops.on_time_for_minute_bars(trades)
-               .withColumn("_event", F.col("trade_ts").cast("timestamp"))
-               .withWatermark("_event", lateness)
-               .dropDuplicatesWithinWatermark(["trade_id"]))
-    agg = (on_time.groupBy("symbol", F.window("_event", "1 minute").alias("w"))
-           .agg(*_bar_aggregates(with_vwap=False)))
-    return agg.select("symbol", F.col("w.start").cast(T.TimestampNTZType()).alias("minute"),
-                      F.col("_first.price").alias("open"), "high", "low",
-                      F.col("_last.price").alias("close"), "volume", "trades")
-
-
-def start_minute_bars(messages: DataFrame, bars_path: str, checkpoint: str, available_now: bool = True):
-    """Start the minute-bar stream into an append-only Parquet table (exactly-once file sink)."""
-    writer = (minute_bar_stream(messages).writeStream.outputMode("append").format("parquet")
+    unique = (on_time.withColumn("_event", F.col("trade_ts").cast("timestamp"))
+              .withWatermark("_event", f"{int(MINUTE_BAR_LATENESS.total_seconds())} seconds")
+              .dropDuplicatesWithinWatermark(["trade_id"]))
+    agg = (unique.groupBy("symbol", F.window("_event", "1 minute").alias("w"))
+           .agg(*_bar_aggregates(with_vwap=False), F.count("trade_id").alias("_real")))
+    # Times without trades are left out only here: a filter on a plain column
+    # would move below the watermark and hide them from it.
+    return agg.where(F.col("_real") > 0).select(
+        "symbol", F.col("w.start").cast(T.TimestampNTZType()).alias("minute"),
+        F.col("_first.price").alias("open"), "high", "low", F.col("_last.price").alias("close"), "volume", "trades")
+
+
+def start_minute_bars(messages: DataFrame, bars_path: str, checkpoint: str, available_now: bool = True,
+                      clock_path: str | None = None):
+    """Start the minute-bar stream into an append-only Parquet table (exactly-once file sink).
+
+    With ``clock_path``, ``finish_minute_bars`` can close the last bars of a feed that has ended.
+    """
+    clock = None
+    if clock_path is not None:
+        spark = messages.sparkSession
+        if _read_or_none(spark, clock_path, CLOCK_SCHEMA) is None:
+            spark.createDataFrame([], CLOCK_SCHEMA).write.parquet(clock_path)
+        clock = spark.readStream.schema(CLOCK_SCHEMA).parquet(clock_path)
+    writer = (minute_bar_stream(messages, clock).writeStream.outputMode("append").format("parquet")
               .option("path", bars_path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def flush_open_minute_bars(spark: SparkSession, trades: DataFrame, bars_path: str) -> DataFrame:
-    """Emitted minute bars plus the bars still open when the input ended.
+def finish_minute_bars(messages: DataFrame, bars_path: str, checkpoint: str, clock_path: str) -> None:
+    """Process all messages there are and append every bar, the last ones included.
 
-    When a bounded run has consumed all input, bars whose minute the
-    watermark has not yet closed are final too.  They are computed from the
-    deduplicated trades and added for the keys the stream has not emitted.
+    Once the messages are read, a time just past the last trade's minute goes
+    through the same stream, so that its watermark closes the bars still open.
+    A later run goes on from there and appends no bar twice; on-time trades of a
+    minute closed this way no longer count.
     """
-    emitted = _read_or_none(spark, bars_path, minute_bars_schema())
-    pending = ops.minute_bars(ops.on_time_for_minute_bars(trades))
-    if emitted is None:
-        return pending.select(*MINUTE_BAR_COLUMNS)
-    emitted = emitted.select(*MINUTE_BAR_COLUMNS)
-    rest = pending.join(emitted.select("symbol", "minute"), ["symbol", "minute"], "left_anti")
-    return emitted.unionByName(rest.select(*MINUTE_BAR_COLUMNS))
+    query = start_minute_bars(messages, bars_path, checkpoint, clock_path=clock_path)
+    query.awaitTermination()
+    seen = [p["eventTime"]["max"] for p in query.recentProgress if "max" in p["eventTime"]]
+    if not seen:
+        return
+    last = dt.datetime.fromisoformat(max(seen)).replace(tzinfo=None)
+    end = last + MINUTE_BAR_LATENESS + dt.timedelta(minutes=1)
+    messages.sparkSession.createDataFrame([(end,)], CLOCK_SCHEMA).write.mode("append").parquet(clock_path)
+    start_minute_bars(messages, bars_path, checkpoint, clock_path=clock_path).awaitTermination()
+
+
+def read_minute_bars(spark: SparkSession, bars_path: str) -> DataFrame:
+    """The stored minute bars."""
+    return spark.read.schema(minute_bars_schema()).parquet(bars_path)
 
 
 def minute_bars_schema() -> T.StructType:
