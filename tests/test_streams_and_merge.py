@@ -71,6 +71,18 @@ def test_minute_bars_do_not_depend_on_batching(spark, root):
         assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(want.select(*got.columns)))
 
 
+def test_late_trades_update_their_daily_bar(spark, root):
+    base = tempfile.mkdtemp(prefix="days-")
+    table, bars, state = (os.path.join(base, n) for n in ("trades", "bars", "state"))
+    every = trades.deduplicated_trades(read_table(spark, root, "trade_messages")).withColumn("trade_date", F.to_date("trade_ts"))
+    for part in (0, 1):  # the second half of every day's trades arrives after its bars were stored
+        every.where(F.col("trade_id") % 2 == part).write.mode("append").partitionBy("trade_date").parquet(table)
+        stream.start_daily_bars(stream.trade_stream(spark, table), table, bars, state).awaitTermination()
+        want = trades.daily_bars(stream.read_trades(spark, table))
+        got = stream.read_daily_bars(spark, bars)
+        assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(want.select(*got.columns)))
+
+
 def test_merge_is_idempotent_and_order_free(spark, root):
     clean = prices.clean_bars_from_raw(read_table(spark, root, "market_csv"))
     want = normalized_rows(spark_rows(latest.merged_bars(clean)))

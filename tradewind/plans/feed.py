@@ -95,7 +95,7 @@ def stream_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     paths = run_ingest(spark, root)
     base = os.path.dirname(paths["trades"])
     bars_path = os.path.join(base, "daily_bars")
-    q = stream.start_daily_bars(stream.trade_stream(spark, paths["trades"]), bars_path,
+    q = stream.start_daily_bars(stream.trade_stream(spark, paths["trades"]), paths["trades"], bars_path,
                                 os.path.join(base, "checkpoints", "daily_bars"))
     q.awaitTermination()
     return stream.read_daily_bars(spark, bars_path)

@@ -161,58 +161,42 @@ def trade_stream(spark: SparkSession, trades_path: str, max_files_per_trigger: i
 
 # --- daily bars: updated in place as late trades arrive ------------------------
 
-def _bar_aggregates(with_vwap: bool):
-    first = F.min(F.struct("trade_ts", "trade_id", "price"))
-    last = F.max(F.struct("trade_ts", "trade_id", "price"))
-    aggs = [first.alias("_first"), F.max("price").alias("high"), F.min("price").alias("low"),
-            last.alias("_last")]
-    if with_vwap:
-        aggs.append(F.sum(F.col("price") * F.col("qty")).alias("_pq"))
-    aggs += [F.sum("qty").cast("long").alias("volume"), F.count(F.lit(1)).alias("trades")]
-    return aggs
+class DailyBarWriter:
+    """``foreachBatch`` sink: rebuild the bars of the days that a batch of trades touches.
 
-
-DAILY_BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "vwap", "volume", "trades"]
-
-
-class DailyBarChangelog:
-    """``foreachBatch`` sink for updated daily bars.
-
-    Each batch's updated bars go to their own ``batch_id=N`` folder (a replay
-    of batch N overwrites just that folder).  The current bars are the latest
-    version of each key across batches.
+    The bars are partitioned by day.  A touched day is computed afresh from the
+    trades table and replaces its folder, so a late trade updates its bar, a
+    replayed batch changes nothing, and neither state nor history grows.
     """
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, trades_path: str, bars_path: str):
+        self.trades_path = trades_path
+        self.bars_path = bars_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(*DAILY_BAR_COLUMNS)
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
-
-
-def start_daily_bars(trades: DataFrame, bars_path: str, checkpoint: str, available_now: bool = True):
-    """Start the daily-bar stream over a trades stream (update output mode)."""
-    agg = (trades.groupBy("symbol", F.to_date("trade_ts").alias("trade_date"))
-           .agg(*_bar_aggregates(with_vwap=True)))
-    bars = agg.select(
-        "symbol", "trade_date", F.col("_first.price").alias("open"), "high", "low",
-        F.col("_last.price").alias("close"), (F.col("_pq") / F.col("volume")).alias("vwap"),
-        "volume", "trades")
-    writer = (bars.writeStream.outputMode("update")
-              .foreachBatch(DailyBarChangelog(bars_path))
+        stored = batch.sparkSession.read.schema(STORED_TRADES_SCHEMA).parquet(self.trades_path)
+        bars = ops.daily_bars(_partitions_of(stored, "trade_date", batch).select(*ops.TRADE_COLUMNS))
+        (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("trade_date").parquet(self.bars_path))
+
+
+def start_daily_bars(trades: DataFrame, trades_path: str, bars_path: str, checkpoint: str, available_now: bool = True):
+    """Keep daily bars up to date with ``trades``, the stream of the table at ``trades_path``."""
+    writer = (trades.select("trade_date").writeStream.foreachBatch(DailyBarWriter(trades_path, bars_path))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+DAILY_BARS_SCHEMA = ("symbol string, open double, high double, low double, close double, vwap double, volume long, "
+                     "trades long, trade_date date")
+
+
 def read_daily_bars(spark: SparkSession, bars_path: str) -> DataFrame:
-    """Current daily bars: the newest version of each (symbol, day)."""
-    log = spark.read.parquet(bars_path)
-    best = F.max(F.struct("batch_id", *DAILY_BAR_COLUMNS[2:])).alias("_b")
-    latest = log.groupBy("symbol", "trade_date").agg(best)
-    return latest.select("symbol", "trade_date", *[F.col(f"_b.{c}").alias(c) for c in DAILY_BAR_COLUMNS[2:]])
+    """Current daily bars, one per symbol and day."""
+    return spark.read.schema(DAILY_BARS_SCHEMA).parquet(bars_path).select(
+        "symbol", "trade_date", "open", "high", "low", "close", "vwap", "volume", "trades")
 
 
 # --- minute bars: appended once when final --------------------------------------
@@ -245,10 +229,12 @@ def minute_bar_stream(messages: DataFrame, clock: DataFrame | None = None) -> Da
               .withWatermark("_event", f"{int(MINUTE_BAR_LATENESS.total_seconds())} seconds")
               .dropDuplicatesWithinWatermark(["trade_id"]))
     agg = (unique.groupBy("symbol", F.window("_event", "1 minute").alias("w"))
-           .agg(*_bar_aggregates(with_vwap=False), F.count("trade_id").alias("_real")))
+           .agg(F.min(F.struct("trade_ts", "trade_id", "price")).alias("_first"), F.max("price").alias("high"),
+                F.min("price").alias("low"), F.max(F.struct("trade_ts", "trade_id", "price")).alias("_last"),
+                F.sum("qty").cast("long").alias("volume"), F.count("trade_id").alias("trades")))
     # Times without trades are left out only here: a filter on a plain column
     # would move below the watermark and hide them from it.
-    return agg.where(F.col("_real") > 0).select(
+    return agg.where(F.col("trades") > 0).select(
         "symbol", F.col("w.start").cast(T.TimestampNTZType()).alias("minute"),
         F.col("_first.price").alias("open"), "high", "low", F.col("_last.price").alias("close"), "volume", "trades")
 
