@@ -216,6 +216,20 @@ def test_leaks_equal_search_by_text(spark):
     assert decontamination.find_leaks(frame(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_changed_words(spark):
+    rng = random.Random(6)
+    items = [(i, " ".join(words(rng, 20, 300)) + "? " + " ".join(words(rng, 4 + i % 9, 300)) + ".") for i in range(30)]
+    rows = []
+    for i, text in items:
+        changed = text.split()
+        for place in rng.sample(range(len(changed)), i % 3):
+            changed[place] = "other"
+        inner = changed if i < 24 else words(rng, 30, 300)
+        rows.append((i, " ".join(words(rng, 90, 300) + inner + words(rng, 30, 300)), None, None))
+    found = decontamination.find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(24)}
+
+
 def test_mix_meets_its_targets(spark, corpus):
     rows, docs = corpus
     mix = mixing.words_taken(mixing.mix_sources(docs, block=64)).collect()

@@ -5,7 +5,8 @@ BM25, given as a share of what the item itself would score.  Items of like
 length stand in blocks; the largest share that each term has in a block tells
 which blocks a passage cannot reach the threshold in.  Within the others, the
 search skips from one item that can reach it to the next (WAND).  An item found
-this way counts as leaked if the document also repeats its question and answer.
+this way counts as leaked if the document also repeats its question and answer:
+their words must recur in the same order, of which a changed word breaks only one.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ from tradewind.llm.words import hash_words
 from tradewind.session import ship_package
 
 K1, B = 1.2, 0.75
-#: Share of an item's own score that a passage must reach.
-THRESHOLD = 0.8
-#: Share of the word sequences of the question, and of the answer, that the document must repeat.
+#: Share of an item's own score that a passage must reach to be compared: two rare words of a short
+#: item can hold a third of its score.
+THRESHOLD = 0.6
+#: Share of the words of the question, and of the answer, that the document must repeat in order.
 OVERLAP = 0.8
-RUN_WORDS = 5
+#: The same for a question or answer that stands in a passage with ``OVERLAP`` of the whole item:
+#: one changed word is a large share of a short answer.
+PART_OVERLAP = 0.5
 #: Items in one index; more items are searched for in further passes over the documents.
 ITEMS_PER_INDEX = 4096
 BLOCKS = 64
@@ -39,13 +43,6 @@ def terms(text: str | None) -> np.ndarray:
     return hash_words((text or "").encode().lower().translate(_SPACED).split())
 
 
-def runs(words: np.ndarray) -> set[tuple[int, ...]]:
-    """Distinct sequences of five words; the whole, if there are fewer."""
-    width = min(RUN_WORDS, len(words))
-    words = words.tolist()
-    return set(zip(*(words[i:] for i in range(width)))) if width else set()
-
-
 def question_and_answer(text: str) -> tuple[str, str]:
     """Split an item before its last sentence; a single sentence is both."""
     body = text.rstrip()
@@ -53,6 +50,35 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (body[:cut], body[cut:]) if cut else (body, body)
 
 
+def aligned(part: np.ndarray, words: np.ndarray) -> tuple[float, int]:
+    """The largest share of a part's words that follow each other in order in a stretch of a document.
+
+    Stretches are twice as long as the part and overlap.  Also returns where the
+    best one starts.  A part without words is in every document.
+    """
+    size = len(part)
+    if not size:
+        return 1.0, 0
+    places: dict[int, int] = {}
+    for i, word in enumerate(part.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    hits = np.flatnonzero(np.isin(words, part))
+    masks = [places[word] for word in words[hits].tolist()]
+    starts = np.arange(0, len(words), max(1, size // 2))
+    first, last = np.searchsorted(hits, starts), np.searchsorted(hits, starts + 2 * size)
+    best, at, full = 0, 0, (1 << size) - 1
+    for i in np.argsort(first - last, kind="stable"):
+        if best == size or last[i] - first[i] <= best:
+            break
+        # Longest common subsequence, one bit for each word of the part.
+        row = full
+        for mask in masks[first[i]:last[i]]:
+            row = ((row + (row & mask)) | (row & ~mask)) & full
+        if (common := size - row.bit_count()) > best:
+            best, at = common, int(starts[i])
+    return best / size, at
+
+
 class ItemIndex:
     """Postings of test items by term, and the largest share of each term in each block of items."""
 
@@ -60,7 +86,8 @@ class ItemIndex:
         ranked = sorted(range(len(ids)), key=lambda i: len(texts[i]))
         self.ids, texts = [ids[i] for i in ranked], [texts[i] for i in ranked]
         words = [terms(text) for text in texts]
-        self.parts = [[runs(terms(part)) for part in question_and_answer(text)] for text in texts]
+        self.words = words
+        self.parts = [[terms(part) for part in question_and_answer(text)] for text in texts]
         lengths = np.array([len(w) for w in words], dtype=float)
         usual = max(1.0, lengths.sum() / max(1, len(lengths)))
         self.span = int(lengths.max(initial=1))
@@ -129,21 +156,23 @@ class ItemIndex:
                     best[item] = max(share, best.get(item, 0.0))
         if not best:
             return []
-        seen, leaked = runs(words), []
+        leaked = []
         for item, share in sorted(best.items()):
-            question, answer = (_repeated(part, seen, words) for part in self.parts[item])
-            if min(question, answer) >= overlap:
-                leaked.append((self.ids[item], min(share, 1.0), question, answer))
+            if repeated := self.repeated(item, words, overlap):
+                leaked.append((self.ids[item], min(share, 1.0), *repeated))
         return leaked
 
-
-def _repeated(part: set[tuple[int, ...]], seen: set[tuple[int, ...]], words: np.ndarray) -> float:
-    """Share of an item's word sequences that are in a document."""
-    width = len(next(iter(part), ()))
-    if 0 < width < RUN_WORDS:
-        words = words.tolist()
-        seen = set(zip(*(words[i:] for i in range(width))))
-    return len(part & seen) / len(part) if part else 1.0
+    def repeated(self, item: int, words: np.ndarray, overlap: float) -> tuple[float, float] | None:
+        """Question and answer overlap, if a document repeats both, be it apart or in one passage."""
+        question, answer = (aligned(part, words)[0] for part in self.parts[item])
+        if min(question, answer) >= overlap:
+            return question, answer
+        whole, start = aligned(self.words[item], words)
+        if whole < overlap:
+            return None
+        passage = words[start:start + 2 * len(self.words[item])]
+        question, answer = (aligned(part, passage)[0] for part in self.parts[item])
+        return (question, answer) if min(question, answer) >= min(overlap, PART_OVERLAP) else None
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
