@@ -230,6 +230,14 @@ def test_leaks_with_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(24)}
 
 
+def test_leaks_in_other_scripts(spark):
+    items = [(1, "Какая река самая длинная в Европе? Это Волга."), (2, "世界上最高的山峰是哪一座？珠穆朗玛峰。"), (3, "?! ...")]
+    rows = [(1, "Вопрос дня. " + items[0][1] + " Спасибо.", None, None), (2, "今天的问题：" + items[1][1] + "谢谢大家", None, None),
+            (3, "Самая длинная улица в городе. 山上有一座庙。 ?! ...", None, None)]
+    found = decontamination.find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2)}
+
+
 def test_mix_meets_its_targets(spark, corpus):
     rows, docs = corpus
     mix = mixing.words_taken(mixing.mix_sources(docs, block=64)).collect()

@@ -11,6 +11,7 @@ their words must recur in the same order, of which a changed word breaks only on
 
 from __future__ import annotations
 
+import re
 import string
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -36,17 +37,29 @@ ITEMS_PER_INDEX = 4096
 BLOCKS = 64
 _PUNCTUATION = string.punctuation.encode()
 _SPACED = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
+#: A text has words if it has a character other than ASCII punctuation and white space.
+HAS_WORDS = r"[^\p{Punct}\s]"
+#: Letters of scripts that are written without spaces: Thai to Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+_MARKS = re.compile("[\xa0\xa1\xab\xbb\xbf\u060c\u061b\u061f\u06d4\u0964\u0965\u2000-\u206f\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]+")
+_SENTENCE_ENDS = (". ", "? ", "! ", ".\n", "?\n", "!\n", "\u3002", "\uff1f", "\uff01", "\u0964", "\u061f", "\u06d4")
 
 
 def terms(text: str | None) -> np.ndarray:
-    """Hashes of a text's lower-cased words in order; ASCII punctuation separates words."""
-    return hash_words((text or "").encode().lower().translate(_SPACED).split())
+    """Hashes of a text's lower-cased words in order; punctuation separates words.
+
+    Each letter of a script without spaces is a word.
+    """
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", _MARKS.sub(" ", text.lower()))
+    return hash_words(text.encode().lower().translate(_SPACED).split())
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
     """Split an item before its last sentence; a single sentence is both."""
     body = text.rstrip()
-    cut = max(body.rfind(mark, 0, max(0, len(body) - 1)) for mark in (". ", "? ", "! ", ".\n", "?\n", "!\n")) + 1
+    cut = max(body.rfind(mark, 0, max(0, len(body) - 1)) for mark in _SENTENCE_ENDS) + 1
     return (body[:cut], body[cut:]) if cut else (body, body)
 
 
@@ -188,7 +201,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
     """
     spark = docs.sparkSession
     ship_package(spark)
-    items = items.select("item_id", "text").filter(F.col("text").rlike(r"\w"))
+    items = items.select("item_id", "text").filter(F.col("text").rlike(HAS_WORDS))
     passes = max(1, -(-items.count() // ITEMS_PER_INDEX))
     found = None
     for number in range(passes):
