@@ -251,6 +251,15 @@ def test_mix_meets_its_targets(spark, corpus):
     assert mixing.mixed_texts(docs, block=64).columns == docs.columns
 
 
+def test_rows_without_ids_are_mixed_one_by_one(spark):
+    docs = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).alias("doc_id"), F.concat(F.lit("text number "), "id").alias("text"),
+        F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"))
+    mixed = mixing.mixed_texts(docs, weights=(1.0, 1.0), share=1.0)
+    times = mixed.groupBy("text").count().agg(F.count("*"), F.max("count")).first()
+    assert tuple(times) == (30_000, 1)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [(1, "a", None, None)]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

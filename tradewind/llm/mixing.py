@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window as W, functions as F
 
-from tradewind.session import checkpoint_dir, ship_package
+from tradewind.session import checkpoint_dir, scratch_path, ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1024
@@ -60,14 +60,15 @@ def laid_out(sized: DataFrame, seed: int) -> DataFrame:
     """Add ``start``, the words before a document in its source's random order.
 
     Sums of small bins of the order are added up first, so no task holds a source.
+    The order depends on ids and texts, so rows without an id are spread too.
     """
-    sized = sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("bin", F.pmod("draw", F.lit(_BINS)))
+    sized = sized.withColumn("draw", F.xxhash64("doc_id", "text_hash", F.lit(seed))).withColumn("bin", F.pmod("draw", F.lit(_BINS)))
     bins = sized.groupBy("source_no", "bin").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(W.partitionBy("source_no").orderBy("bin")) - F.col("words")
     bins = bins.select("source_no", "bin", before.alias("before"))
     within = W.partitionBy("source_no", "bin").orderBy("draw", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
     return (sized.withColumn("upto", F.sum("size").over(within)).join(bins, ["source_no", "bin"])
-            .withColumn("start", F.col("before") + F.col("upto") - F.col("size")).drop("draw", "bin", "upto", "before"))
+            .withColumn("start", F.col("before") + F.col("upto") - F.col("size")).drop("draw", "bin", "upto", "before", "text_hash"))
 
 
 def schedule(spark: SparkSession, sources: pd.DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
@@ -119,7 +120,7 @@ def schedule(spark: SparkSession, sources: pd.DataFrame, block: int = BLOCK_WORD
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, repeats: float = REPEATS,
-                block: int = BLOCK_WORDS, seed: int = 11) -> DataFrame:
+                block: int = BLOCK_WORDS, seed: int = 11, keep: Sequence[str] = ()) -> DataFrame:
     """Lay out the mix of a corpus as the stretches of documents that follow each other.
 
     Reads ``doc_id``, ``text`` and ``source``.  Returns a row for each stretch:
@@ -127,7 +128,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     apart), ``source_size``, ``target``, ``place`` (position of the stretch's
     block in the mix), ``pass_no``, and the words ``first`` to ``last`` (from
     0, end exclusive) of the document.  A document that the mix leaves out has
-    one row with null ``place``, ``first`` and ``last``.
+    one row with null ``place``, ``first`` and ``last``.  The columns named in
+    ``keep`` are carried along.
 
     A null text has no words; a null source is a source of its own, the last.
     Sources get one row each on the driver, like the weights they are given.
@@ -135,7 +137,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sized = docs.select("doc_id", "source", *keep, F.xxhash64("text").alias("text_hash"),
+                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     checkpoint_dir(spark)
     sized = sized.checkpoint()  # each text is counted once
     sources = source_targets(sized, weights, share, repeats)
@@ -149,7 +152,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     first = F.greatest(F.col("block_no") * block - F.col("start"), F.lit(0))
     last = F.least(F.col("block_no") * block + F.col("words") - F.col("start"), F.col("size"))
     taken = F.col("place").isNotNull() & (last > first)
-    return placed.select("doc_id", "source", "size", "start", "source_size", "target",
+    return placed.select(*keep, "doc_id", "source", "size", "start", "source_size", "target",
                          *[F.when(taken, c).alias(n) for n, c in (
                              ("place", F.col("place")), ("pass_no", F.col("pass_no")), ("first", first), ("last", last))])
 
@@ -173,15 +176,14 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     Takes the options of ``mix_sources``.  The document in which a source
     reaches its target is whole: it is in if at least half of it is taken.
     Documents without words are left out.  Rows that repeat an id, or have none,
-    are mixed one by one.
+    are mixed one by one: the rows are stored with a key of their own first.
     """
-    whole = F.when(2 * F.col("last") >= F.col("size"), F.col("pass_no"))
-    taken = (mix_sources(docs, **options).groupBy("doc_id", "source", "size", "start")
-             .agg(F.count_distinct(whole).alias("times")))
-    rows = taken.groupBy(F.coalesce("doc_id", F.lit(-2**63)).alias("_id")).agg(
-        F.sort_array(F.collect_list(F.struct("source", "size", "start", "times"))).alias("_rows"))
-    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id"), F.lit(-2**63)))
-    nth = F.row_number().over(W.partitionBy("_id").orderBy("source", F.regexp_count("text", F.lit(WORD))))
-    return (keyed.join(rows, "_id").withColumn("_nth", nth)
-            .withColumn("_time", F.explode(F.expr("array_repeat(0, int(get(_rows, _nth - 1).times))")))
-            .select(docs.columns))
+    spark = docs.sparkSession
+    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
+    path = scratch_path(spark, "rows-to-mix")
+    keyed.write.parquet(path)
+    keyed = spark.read.schema(keyed.schema).parquet(path)
+    taken = mix_sources(keyed, keep=["_row"], **options).filter("place is not null")
+    copies = (taken.groupBy("_row", "pass_no").agg(F.max(2 * F.col("last") >= F.col("size")).alias("_whole"))
+              .filter("_whole").select("_row"))
+    return keyed.join(copies, "_row").select(docs.columns)
