@@ -138,6 +138,16 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (got[3].text, got[3].n_replaced, got[4].text, got[4].n_replaced) == (None, 0, "", 0)
 
 
+def test_pseudonyms_of_other_countries(spark):
+    texts = {"andré@mail.example": r"user\d{10}@mail\.example", "(josé.garcía@müller.example)": r"\(user\d{10}@müller\.example\)",
+             "+49 30 1234567": r"\+49 \d\d \d{7}", "+33 1 23 45 67 89.": r"\+33 \d( \d\d){4}\.", "+49 (0)30/123 45-67": r"\+49 \(\d\)\d\d/\d{3} \d\d-\d\d",
+             "+49 30 1234567 10.0.0.255": r"\+49 \d\d \d{7} (\d{1,3}\.){3}\d{1,3}"}
+    rows = [(i, text, None, None) for i, text in enumerate(texts)]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(frame(spark, rows), "k").collect()}
+    for i, (text, form) in enumerate(texts.items()):
+        assert re.fullmatch(form, got[i].text) and got[i].text != text and got[i].n_replaced == 1 + (i == 5), got[i]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     got = [r[0] for r in numbers.select(pseudonyms.permuted_digits(F.col("n"), F.lit("k"))).collect()]

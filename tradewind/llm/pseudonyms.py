@@ -14,11 +14,14 @@ ROUNDS = 8
 #: First day and number of days (a product of two equal halves) in which dates are permuted.
 FIRST_DAY, DAYS = "1850-01-01", 300 * 300
 
-EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_LETTER = r"\p{L}\p{M}\p{N}"
+EMAIL = rf"(?<![{_LETTER}_.+-])[{_LETTER}_.+-]++@[{_LETTER}-]+(?:\.[{_LETTER}-]+)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w.]*\d)"
 DATE = r"(?<![\w-])\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
-PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{2,4}(?:[ .-]\d{2,4})?(?!\w)|\+\d{7,15}(?!\w)"
+#: After a plus sign, 7 to 15 digits in any grouping, up to a date or network address that follows.
+ABROAD = rf"\+\(?\d(?:(?:[ .()/-]{{1,3}}(?!{DATE}|{ADDRESS}))?\d){{6,14}}(?!\w)"
+PHONE = rf"{ABROAD}|(?<!\w)\(?\d{{2,4}}\)?[ .-]\d{{3,4}}[ .-]\d{{2,4}}(?:[ .-]\d{{2,4}})?(?!\w)"
 ANY = "|".join([EMAIL, ADDRESS, DATE, CARD, PHONE])
 
 
@@ -80,7 +83,7 @@ def pseudonym(value: Column, key: str) -> Column:
     card = F.when(luhn_digit(payload) == F.right(digits, F.lit(1)),
                   F.transform(F.array(permuted_digits(payload, tweak("card"))), lambda p: F.concat(p, luhn_digit(p)))[0]
                   ).otherwise(permuted_digits(digits, tweak("number")))
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(/-])", 0)
     local = F.substring(value, F.length(code) + 1, F.length(value))
     phone = F.concat(code, refilled(local, permuted_digits(F.regexp_replace(local, r"\D", ""), tweak("phone"))))
     octet = lambda i: F.split(value, r"\.")[i].cast("long")
