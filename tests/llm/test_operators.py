@@ -270,6 +270,14 @@ def test_rows_without_ids_are_mixed_one_by_one(spark):
     assert tuple(times) == (30_000, 1)
 
 
+def test_mixed_texts_alternate_between_sources(spark):
+    rows = [(i, " ".join(["word"] * 16), None, "ab"[i % 2]) for i in range(2000)]
+    mixed = mixing.mixed_texts(frame(spark, rows), weights=(3.0, 1.0), share=1.0, block=64).collect()
+    for i in range(0, len(mixed) - 200, 200):
+        assert abs(sum(r.source == "a" for r in mixed[i:i + 200]) - 150) <= 16
+    assert all(a.doc_id != b.doc_id for a, b in zip(mixed, mixed[1:]))
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [(1, "a", None, None)]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

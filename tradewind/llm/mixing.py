@@ -177,6 +177,7 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     reaches its target is whole: it is in if at least half of it is taken.
     Documents without words are left out.  Rows that repeat an id, or have none,
     are mixed one by one: the rows are stored with a key of their own first.
+    The result is sorted by the place at which each copy starts in the mix.
     """
     spark = docs.sparkSession
     keyed = docs.withColumn("_row", F.monotonically_increasing_id())
@@ -184,6 +185,8 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     keyed.write.parquet(path)
     keyed = spark.read.schema(keyed.schema).parquet(path)
     taken = mix_sources(keyed, keep=["_row"], **options).filter("place is not null")
-    copies = (taken.groupBy("_row", "pass_no").agg(F.max(2 * F.col("last") >= F.col("size")).alias("_whole"))
-              .filter("_whole").select("_row"))
-    return keyed.join(copies, "_row").select(docs.columns)
+    copies = (taken.groupBy("_row", "pass_no")
+              .agg(F.max(2 * F.col("last") >= F.col("size")).alias("_whole"), F.min("place").alias("_place"),
+                   F.min("start").alias("_start"))
+              .filter("_whole").select("_row", "_place", "_start"))
+    return keyed.join(copies, "_row").orderBy("_place", "_start").select(docs.columns)
