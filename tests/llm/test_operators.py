@@ -78,6 +78,15 @@ def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(i for i in want if want[i][2])
 
 
+def test_near_duplicates_of_texts_that_share_an_id(spark):
+    rng = random.Random(8)
+    first, second, third = (" ".join(words(rng, 40)) for _ in range(3))
+    rows = [(1, first), (2, first + " more"), (2, second), (3, second + " more"), (4, third), (4, third + " more")]
+    kept = near_duplicates.drop_near_duplicates(frame(spark, [(*row, None, None) for row in rows])).collect()
+    assert len(kept) == 3
+    assert {(1, first), (2, second)} < {(r.doc_id, r.text) for r in kept} and 4 in {r.doc_id for r in kept}
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(7, 7), (100, 99), (99, 100)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))

@@ -14,8 +14,8 @@ def _fingerprint(edges: DataFrame) -> tuple:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of an undirected edge table to the smallest node it can reach.
 
-    ``edges`` has the long columns ``a`` and ``b``; order, repeats, loops and
-    null ends do not matter.  Returns ``node`` and ``root``, one row for each
+    ``edges`` has the columns ``a`` and ``b``, of any one type with an order;
+    direction, repeats, loops and null ends do not matter.  Returns ``node`` and ``root``, one row for each
     node that is not the smallest of its component.  Links stay in Spark
     tables throughout; each contraction is checkpointed, so lineage stays
     short and a lost executor costs one step.

@@ -24,6 +24,8 @@ PERMUTATIONS = 64
 BANDS = 32
 #: Documents of a group that one task compares with each other.
 BLOCK = 512
+#: What tells rows apart: different texts may share an id.
+_ROW = ["doc_id", "text_hash"]
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**32, PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
@@ -54,6 +56,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets = [shingle_set(text) for text in batch["text"]]
         yield pd.DataFrame({
             "doc_id": batch["doc_id"],
+            "text_hash": batch["text_hash"],
             "n_shingles": [len(s) for s in sets],
             "content": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
             "bands": [band_keys(s) if len(s) else None for s in sets],
@@ -91,9 +94,10 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.n
 
 
 def _link(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.drop_duplicates("doc_id")
-    a, b = link_sets(group["doc_id"].to_numpy(), [shingle_set(text) for text in group["text"]])
-    return pd.DataFrame({"a": a, "b": b})
+    group = group.drop_duplicates(_ROW).sort_values(_ROW)
+    a, b = link_sets(np.arange(len(group)), [shingle_set(text) for text in group["text"]])
+    ids, hashes = (group[column].to_numpy() for column in _ROW)
+    return pd.DataFrame({"a_id": ids[a], "a_hash": hashes[a], "b_id": ids[b], "b_hash": hashes[b]})
 
 
 def _candidate_cells(classes: DataFrame) -> DataFrame:
@@ -104,17 +108,17 @@ def _candidate_cells(classes: DataFrame) -> DataFrame:
     and each pair of blocks is a cell, so that every pair still meets in a
     task of bounded size.
     """
-    member = classes.select("doc_id", F.explode("bands").alias("band"))
+    member = classes.select(*_ROW, F.explode("bands").alias("band"))
     in_band = W.partitionBy("band")
     member = (member.withColumn("members", F.count("*").over(in_band))
-              .withColumn("hash", F.sum(F.xxhash64("doc_id") % F.lit(2**40)).over(in_band))
+              .withColumn("hash", F.sum(F.xxhash64(*_ROW) % F.lit(2**40)).over(in_band))
               .filter("members > 1"))
     groups = member.groupBy("hash", "members").agg(F.min("band").alias("band"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", F.lit("block")), blocks)
-    return (member.select("doc_id", "band").join(groups, "band")
+    own = F.pmod(F.xxhash64(*_ROW, F.lit("block")), blocks)
+    return (member.select(*_ROW, "band").join(groups, "band")
             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("doc_id", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+            .select(*_ROW, "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -127,32 +131,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     A text of fewer than five words is one shingle; a null or blank text has
     none and is linked with nothing.  A row without ``doc_id`` is linked with
-    nothing, has no component and is kept.  Rows that repeat a ``doc_id`` get
-    equal results.
+    nothing, has no component and is kept.  Rows that repeat both id and text get
+    equal results; different texts with one id are judged each for itself, and
+    one of them is kept if they are near duplicates of each other.
     """
+    return _judged(docs).drop("text_hash")
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """The result of ``near_duplicates`` with the hash of each text."""
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_dir(spark)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     signed = texts.mapInPandas(
-        _sign, "doc_id long, n_shingles long, content binary, bands array<long>").checkpoint()
+        _sign, "doc_id long, text_hash long, n_shingles long, content binary, bands array<long>").checkpoint()
 
-    # Documents with equal sets form a class, compared through its smallest id.
+    # Documents with equal sets form a class, compared through its first row by id.
     known = signed.filter("doc_id is not null and content is not null")
-    classes = known.groupBy("content").agg(F.min("doc_id").alias("class_id"))
-    leaders = known.join(classes.select(F.col("class_id").alias("doc_id"), "content"), ["doc_id", "content"])
-    leaders = leaders.dropDuplicates(["doc_id"])
+    classes = known.groupBy("content").agg(F.min(F.struct(*_ROW)).alias("leader"))
+    leaders = known.join(classes.select("leader.*", "content"), [*_ROW, "content"]).dropDuplicates(_ROW)
     cells = _candidate_cells(leaders)
-    links = (texts.join(cells, "doc_id").groupBy("band", "low", "high")
-             .applyInPandas(_link, "a long, b long"))
+    links = (texts.join(cells, _ROW).groupBy("band", "low", "high")
+             .applyInPandas(_link, "a_id long, a_hash long, b_id long, b_hash long")
+             .select(*[F.struct(F.col(f"{end}_id").alias("doc_id"), F.col(f"{end}_hash").alias("text_hash")).alias(end)
+                       for end in "ab"]))
     roots = connected_components(links)
 
-    placed = (classes.join(roots, classes["class_id"] == roots["node"], "left")
-              .select("content", F.coalesce("root", "class_id").alias("component_id")))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    placed = (classes.join(roots, classes["leader"] == roots["node"], "left")
+              .select("content", F.coalesce("root", "leader").alias("first")))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id"))
+    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     return (signed.join(placed, "content", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
+            .select(*_ROW, "n_shingles", component.alias("component_id"),
+                    (F.col("doc_id").isNull() | F.coalesce(is_first, F.lit(True))).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -161,9 +173,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Exact repeats of a row's id and text are dropped too.  Rows without an id
     are kept.
     """
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    copies = W.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    named = (docs.filter("doc_id is not null").join(dropped, "doc_id", "left_anti")
+    dropped = _judged(docs).filter("not kept").select("doc_id", F.col("text_hash").alias("_text")).distinct()
+    copies = W.partitionBy("doc_id", "_text").orderBy("doc_id")
+    named = (docs.filter("doc_id is not null").withColumn("_text", F.xxhash64("text"))
+             .join(dropped, ["doc_id", "_text"], "left_anti")
              .withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy"))
     return named.select(docs.columns).union(docs.filter("doc_id is null"))
 
