@@ -63,6 +63,5 @@ def assign_shards(docs: DataFrame, shards: int | Sequence[str] = SHARDS, size: i
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document of the ``documents`` table under ``root``."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    return assign_shards(docs.select("doc_id", "source", "n_chars"))
+    """The ``documents`` table under ``root`` with the shard of every document."""
+    return assign_shards(spark.read.parquet(f"{root}/documents.parquet"))
