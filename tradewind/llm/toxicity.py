@@ -115,7 +115,8 @@ def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts of labelled documents with ``toxic`` and whether they serve to calibrate."""
     known = labels.filter("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     texts = docs.filter("text is not null").select("doc_id", "text")
-    return texts.join(known, "doc_id").withColumn("calibrates", _calibrates())
+    # Labels grow with the corpus, so both sides are shuffled, whatever the size of a trial.
+    return texts.join(known.hint("merge"), "doc_id").withColumn("calibrates", _calibrates())
 
 
 def _calibrates() -> Column:
