@@ -231,7 +231,7 @@ def test_leaks_equal_search_by_text(spark):
     got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame(spark, rows), benchmark).collect()}
     assert got == {(i, i) for i in range(20)} | {(None, 3)}
     kept = decontamination.drop_leaks(frame(spark, rows), benchmark)
-    assert {r.doc_id for r in kept.collect()} == {*range(20, 40), 50, 51, 52, None}
+    assert {r.doc_id for r in kept.collect()} == {*range(20, 40), 50, 51, 52}
     assert decontamination.find_leaks(frame(spark, rows), benchmark.limit(0)).count() == 0
 
 
@@ -297,3 +297,38 @@ def test_empty_tables(spark):
     assert mixing.mixed_texts(docs).count() == 0
     assert sharding.assign_shards(docs).count() == secret_scan.find_secrets(docs).count() == 0
     assert pseudonyms.pseudonymise(docs, "k").count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none_are_judged_each_for_itself(spark):
+    rng = random.Random(12)
+    item, clean = (" ".join(words(rng, 30, 300)) for _ in range(2))
+    rows = [(1, item, None, "a"), (1, clean, None, "a"), (None, item, None, "a"), (None, clean, None, "a")]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [r.text for r in decontamination.drop_leaks(frame(spark, rows), benchmark).collect()] == [clean] * 2
+    blank = [(2, " ", None, "a"), (2, " ", None, "a"), (None, None, None, "b"), (None, None, None, "b"), *rows]
+    taken = mixing.words_taken(mixing.mix_sources(frame(spark, blank))).collect()
+    assert sorted(r.size for r in taken) == [0] * 4 + [30] * 4
+    near = [(3, item, None, "a"), (3, item + " more", None, "a")]
+    assert [(r.component_id, r.kept) for r in near_duplicates.near_duplicates(frame(spark, near)).collect()] == [(3, True)] * 2
+    assert near_duplicates.drop_near_duplicates(frame(spark, near)).count() == 1
+
+
+def test_every_pair_of_many_is_linked(spark):
+    rng = random.Random(13)
+    texts = [" ".join(words(rng, 30)) for _ in range(3000)]
+    rows = [(2 * i + more, text + " more" * more, None, None) for i, text in enumerate(texts) for more in (0, 1)]
+    rows += [rows[5]] * 700
+    got = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(frame(spark, rows)).collect()}
+    assert got == {(i, i - i % 2) for i in range(6000)}
+
+
+def test_columns_of_the_caller_stay(spark):
+    names = ["doc_id", "text", "source", "_row", "_copy", "_text", "_slot", "_grade", "_found", "row", "document", "slot", "first"]
+    docs = spark.createDataFrame([(1, "One text of several words.", "a", *range(10))], names)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    for got in (mixing.mixed_texts(docs), near_duplicates.drop_near_duplicates(docs), decontamination.drop_leaks(docs, benchmark),
+                sharding.assign_shards(docs).drop("shard"), pseudonyms.pseudonymise(docs, "k").drop("n_replaced").select(names),
+                languages.identify_languages(docs, {}).select("doc_id", "source", *names[3:])):
+        assert all(tuple(r)[-10:] == tuple(range(10)) for r in got.collect())
+    assert quality.keep_clean(docs, quality.fit_quality(docs, labels)).columns == names

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tradewind.llm.words import hash_words
@@ -188,6 +189,17 @@ class ItemIndex:
         return (question, answer) if min(question, answer) >= min(overlap, PART_OVERLAP) else None
 
 
+def item_indexes(items: DataFrame) -> Iterator[Broadcast[ItemIndex]]:
+    """Broadcast indexes of ``ITEMS_PER_INDEX`` items each; one without items if there are none."""
+    spark = items.sparkSession
+    ship_package(spark)
+    items = items.select("item_id", "text").filter(F.col("text").rlike(HAS_WORDS))
+    passes = max(1, -(-items.count() // ITEMS_PER_INDEX))
+    for number in range(passes):
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id", "text").toPandas()
+        yield spark.sparkContext.broadcast(ItemIndex(part["item_id"].tolist(), part["text"].tolist()))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """Find the test items that documents repeat.
 
@@ -199,15 +211,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
     repeat a document or an item are reported one by one.  Only
     ``ITEMS_PER_INDEX`` items are in memory at a time.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    items = items.select("item_id", "text").filter(F.col("text").rlike(HAS_WORDS))
-    passes = max(1, -(-items.count() // ITEMS_PER_INDEX))
     found = None
-    for number in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id", "text").toPandas()
-        index = spark.sparkContext.broadcast(ItemIndex(part["item_id"].tolist(), part["text"].tolist()))
-
+    for index in item_indexes(items):
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [(doc_id, *leak) for doc_id, text in zip(batch["doc_id"], batch["text"])
@@ -221,9 +226,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that leak no test item, with all their columns.  Rows without an id are kept."""
-    leaked = find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The documents that leak no test item, with all their columns.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    for index in item_indexes(items):
+        clean = F.pandas_udf(lambda texts, index=index: texts.map(
+            lambda text: not index.value.leaks(text, THRESHOLD, OVERLAP)).astype(bool), "boolean")
+        docs = docs.filter(clean("text"))
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tradewind.session import ship_package
 
 UNDETERMINED = "und"
-#: Documents sampled for each language on average, and the characters taken from the middle of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 400, 400
+#: Documents sampled for each language on average.
+SAMPLE_DOCUMENTS = 120
 #: Long texts are compressed piece by piece, so that the dictionary matters throughout.
 PIECE = 8192
 LEVEL = 3
@@ -29,7 +29,7 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
-    """Sample text of each ``lang`` in ``docs``, from about ``SAMPLE_DOCUMENTS`` documents of it.
+    """Sample text of each ``lang`` in ``docs``, the whole texts of about ``SAMPLE_DOCUMENTS`` documents of it.
 
     A hash of its id draws a document with the same chance as all others of its
     language, so that no task ranks a whole language.  Languages with fewer
@@ -39,10 +39,8 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     sizes = taught.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
     drawn = taught.join(F.broadcast(sizes), "lang").filter(place * F.col("_size") < SAMPLE_DOCUMENTS)
-    middle = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_CHARACTERS) / 2)).cast("int")
-    parts = drawn.select("lang", "doc_id", F.substring("text", middle, F.lit(SAMPLE_CHARACTERS)).alias("part")).toPandas()
-    return {lang: plain_letters("\n".join(rows.sort_values(["doc_id", "part"])["part"]))
-            for lang, rows in parts.groupby("lang")}
+    return {lang: plain_letters("\n".join(rows.sort_values(["doc_id", "text"])["text"]))
+            for lang, rows in drawn.select("lang", "doc_id", "text").toPandas().groupby("lang")}
 
 
 def plain_letters(text: str) -> bytes:
@@ -93,8 +91,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataF
             yield pd.DataFrame([classifier.classify(text) for text in texts], columns=["lang_pred", "score"])
 
     rest = [c for c in docs.columns if c not in ("text", "lang_pred", "score", "reliable")]
-    return docs.withColumn("_found", classify("text")).select(
-        *rest, "_found.*", (F.col("_found.score") >= MARGIN).alias("reliable"))
+    judged = docs.select(F.struct(*rest).alias("row"), classify("text").alias("found"))
+    return judged.select("row.*", "found.*", (F.col("found.score") >= MARGIN).alias("reliable"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -124,8 +124,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     """Lay out the mix of a corpus as the stretches of documents that follow each other.
 
     Reads ``doc_id``, ``text`` and ``source``.  Returns a row for each stretch:
-    ``doc_id``, ``source``, ``size``, ``start`` (tells rows with equal ids
-    apart), ``source_size``, ``target``, ``place`` (position of the stretch's
+    ``doc_id``, ``source``, ``row`` (one number for each input row), ``size``,
+    ``start`` (in its source), ``source_size``, ``target``, ``place`` (position of the stretch's
     block in the mix), ``pass_no``, and the words ``first`` to ``last`` (from
     0, end exclusive) of the document.  A document that the mix leaves out has
     one row with null ``place``, ``first`` and ``last``.  The columns named in
@@ -138,9 +138,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     spark = docs.sparkSession
     ship_package(spark)
     sized = docs.select("doc_id", "source", *keep, F.xxhash64("text").alias("text_hash"),
-                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                        F.monotonically_increasing_id().alias("row"))
     checkpoint_dir(spark)
-    sized = sized.checkpoint()  # each text is counted once
+    sized = sized.checkpoint()  # each text is counted once, and each row keeps its number
     sources = source_targets(sized, weights, share, repeats)
     known = spark.createDataFrame(
         [(n, *row) for n, row in enumerate(sources.astype(object).where(sources.notna(), None).itertuples(index=False))],
@@ -152,15 +153,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     first = F.greatest(F.col("block_no") * block - F.col("start"), F.lit(0))
     last = F.least(F.col("block_no") * block + F.col("words") - F.col("start"), F.col("size"))
     taken = F.col("place").isNotNull() & (last > first)
-    return placed.select(*keep, "doc_id", "source", "size", "start", "source_size", "target",
+    return placed.select(*keep, "doc_id", "source", "row", "size", "start", "source_size", "target",
                          *[F.when(taken, c).alias(n) for n, c in (
                              ("place", F.col("place")), ("pass_no", F.col("pass_no")), ("first", first), ("last", last))])
 
 
 def words_taken(mix: DataFrame) -> DataFrame:
     """Per document, the words that a mix takes of it, repeats counted."""
-    return (mix.groupBy("source", "doc_id", "start", "size")
-            .agg(F.first("source_size").alias("source_size"), F.first("target").alias("target"),
+    return (mix.groupBy("row")
+            .agg(*[F.first(name).alias(name) for name in ("doc_id", "source", "size", "source_size", "target")],
                  F.coalesce(F.sum(F.col("last") - F.col("first")), F.lit(0)).alias("taken"))
             .select("doc_id", "size", "source_size", "target", "taken", "source"))
 
@@ -180,13 +181,13 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     The result is sorted by the place at which each copy starts in the mix.
     """
     spark = docs.sparkSession
-    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
+    keyed = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("key"))
     path = scratch_path(spark, "rows-to-mix")
     keyed.write.parquet(path)
     keyed = spark.read.schema(keyed.schema).parquet(path)
-    taken = mix_sources(keyed, keep=["_row"], **options).filter("place is not null")
-    copies = (taken.groupBy("_row", "pass_no")
-              .agg(F.max(2 * F.col("last") >= F.col("size")).alias("_whole"), F.min("place").alias("_place"),
-                   F.min("start").alias("_start"))
-              .filter("_whole").select("_row", "_place", "_start"))
-    return keyed.join(copies, "_row").orderBy("_place", "_start").select(docs.columns)
+    taken = mix_sources(keyed.select("document.doc_id", "document.text", "document.source", "key"), keep=["key"], **options)
+    copies = (taken.filter("place is not null").groupBy("key", "pass_no")
+              .agg(F.max(2 * F.col("last") >= F.col("size")).alias("whole"), F.min("place").alias("place"),
+                   F.min("start").alias("start"))
+              .filter("whole").select("key", "place", "start"))
+    return keyed.join(copies, "key").orderBy("place", "start").select("document.*")

@@ -103,20 +103,18 @@ def _link(group: pd.DataFrame) -> pd.DataFrame:
 def _candidate_cells(classes: DataFrame) -> DataFrame:
     """Place each class in the comparison cells of its groups.
 
-    A group is the classes that share a band key; groups with equal members
-    count once.  A group of more than ``BLOCK`` members is dealt into blocks,
+    A group is the classes that share a band key; groups with equal members, as
+    told by two hashes of them, count once.  A group of more than ``BLOCK`` members is dealt into blocks,
     and each pair of blocks is a cell, so that every pair still meets in a
     task of bounded size.
     """
     member = classes.select(*_ROW, F.explode("bands").alias("band"))
-    in_band = W.partitionBy("band")
-    member = (member.withColumn("members", F.count("*").over(in_band))
-              .withColumn("hash", F.sum(F.xxhash64(*_ROW) % F.lit(2**40)).over(in_band))
-              .filter("members > 1"))
-    groups = member.groupBy("hash", "members").agg(F.min("band").alias("band"))
+    hashes = [F.bit_xor(F.xxhash64(*_ROW, F.lit(seed))).alias(f"hash{seed}") for seed in (1, 2)]
+    groups = (member.groupBy("band").agg(F.count("*").alias("members"), *hashes).filter("members > 1")
+              .groupBy("members", "hash1", "hash2").agg(F.min("band").alias("band")))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64(*_ROW, F.lit("block")), blocks)
-    return (member.select(*_ROW, "band").join(groups, "band")
+    return (member.join(groups, "band")
             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select(*_ROW, "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
@@ -127,19 +125,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row
     per input row: ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id`` (smallest ``doc_id`` reachable over links, itself
-    included) and ``kept`` (whether that is the document itself).
+    included) and ``kept`` (whether that is its own id).
 
     A text of fewer than five words is one shingle; a null or blank text has
     none and is linked with nothing.  A row without ``doc_id`` is linked with
     nothing, has no component and is kept.  Rows that repeat both id and text get
-    equal results; different texts with one id are judged each for itself, and
-    one of them is kept if they are near duplicates of each other.
+    equal results; different texts with one id are judged each for itself.
     """
-    return _judged(docs).drop("text_hash")
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return _judged(docs).select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def _judged(docs: DataFrame) -> DataFrame:
-    """The result of ``near_duplicates`` with the hash of each text."""
+    """Size and component of each row, with the hash of its text and whether it is the first of its component."""
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_dir(spark)
@@ -151,8 +149,10 @@ def _judged(docs: DataFrame) -> DataFrame:
     known = signed.filter("doc_id is not null and content is not null")
     classes = known.groupBy("content").agg(F.min(F.struct(*_ROW)).alias("leader"))
     leaders = known.join(classes.select("leader.*", "content"), [*_ROW, "content"]).dropDuplicates(_ROW)
-    cells = _candidate_cells(leaders)
-    links = (texts.join(cells, _ROW).groupBy("band", "low", "high")
+    cells = _candidate_cells(leaders).checkpoint()
+    # Rows that repeat a document meet in one task after the shuffle, and one of them goes on.
+    compared = texts.join(cells, _ROW, "left_semi").dropDuplicates(_ROW)
+    links = (compared.join(cells, _ROW).groupBy("band", "low", "high")
              .applyInPandas(_link, "a_id long, a_hash long, b_id long, b_hash long")
              .select(*[F.struct(F.col(f"{end}_id").alias("doc_id"), F.col(f"{end}_hash").alias("text_hash")).alias(end)
                        for end in "ab"]))
@@ -164,7 +164,7 @@ def _judged(docs: DataFrame) -> DataFrame:
     is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     return (signed.join(placed, "content", "left")
             .select(*_ROW, "n_shingles", component.alias("component_id"),
-                    (F.col("doc_id").isNull() | F.coalesce(is_first, F.lit(True))).alias("kept")))
+                    (F.col("doc_id").isNull() | F.coalesce(is_first, F.lit(True))).alias("first")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -173,12 +173,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Exact repeats of a row's id and text are dropped too.  Rows without an id
     are kept.
     """
-    dropped = _judged(docs).filter("not kept").select("doc_id", F.col("text_hash").alias("_text")).distinct()
-    copies = W.partitionBy("doc_id", "_text").orderBy("doc_id")
-    named = (docs.filter("doc_id is not null").withColumn("_text", F.xxhash64("text"))
-             .join(dropped, ["doc_id", "_text"], "left_anti")
-             .withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy"))
-    return named.select(docs.columns).union(docs.filter("doc_id is null"))
+    dropped = _judged(docs).filter("not first").select(*_ROW).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    named = (rows.filter("doc_id is not null").join(dropped, _ROW, "left_anti")
+             .withColumn("copy", F.row_number().over(W.partitionBy(*_ROW).orderBy("doc_id"))).filter("copy = 1"))
+    return named.select("row.*").union(docs.filter("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -117,11 +117,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     between = F.split("text", ANY, -1)
     kept = [c for c in docs.columns if c not in ("text", "n_replaced")]
-    parts = docs.select(*kept, "text", found.alias("_found"))
-    new = F.transform("_found", lambda value: pseudonym(value, key))
-    text = F.when(F.size("_found") > 0, F.array_join(F.flatten(F.zip_with(
+    parts = docs.select(F.struct(*kept).alias("row"), "text", found.alias("found"))
+    new = F.transform("found", lambda value: pseudonym(value, key))
+    text = F.when(F.size("found") > 0, F.array_join(F.flatten(F.zip_with(
         between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")).otherwise(F.col("text"))
-    return parts.select(*kept, text.alias("text"), F.coalesce(F.greatest(F.size("_found"), F.lit(0)), F.lit(0)).alias("n_replaced"))
+    return parts.select("row.*", text.alias("text"), F.coalesce(F.greatest(F.size("found"), F.lit(0)), F.lit(0)).alias("n_replaced"))
 
 
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -131,8 +131,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
 def keep_clean(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """The documents that probably reach the top grade, with all their columns."""
-    return (docs.withColumn("_grade", graded(model, docs.sparkSession))
-            .filter(F.col("_grade.p_clean") >= KEEP_FROM).drop("_grade"))
+    return docs.filter(graded(model, docs.sparkSession)["p_clean"] >= KEEP_FROM)
 
 
 def document_grades(spark: SparkSession, root: str) -> DataFrame:

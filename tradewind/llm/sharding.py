@@ -56,10 +56,9 @@ def assign_shards(docs: DataFrame, shards: int | Sequence[str] = SHARDS, size: i
     ``shard`` is replaced.  The broadcast side has exactly ``size`` rows.
     """
     names = [str(n) for n in range(shards)] if isinstance(shards, int) else shards
-    table = lookup_table(docs.sparkSession, names, size).withColumnRenamed("slot", "_slot")
-    kept = docs.drop("shard")
-    return (kept.withColumn("_slot", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(size)).cast("int"))
-            .join(F.broadcast(table), "_slot").select(*[kept[c] for c in kept.columns], "shard"))
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(size)).cast("int")
+    placed = docs.drop("shard").select(F.struct("*").alias("document"), slot.alias("slot"))
+    return placed.join(F.broadcast(lookup_table(docs.sparkSession, names, size)), "slot").select("document.*", "shard")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
