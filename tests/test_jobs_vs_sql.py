@@ -42,7 +42,6 @@ CASES = [
     (trading.profit_curve, trading.PROFIT_CURVE_SQL),
     (trading.signal_turnover, trading.SIGNAL_TURNOVER_SQL),
     (trading.strategy_drawdown, trading.STRATEGY_DRAWDOWN_SQL),
-    (prices.scan_market_csv, prices.MARKET_LINES_SQL),
     (trading.state_vectors, trading.STATE_VECTORS_SQL),
     (trading.ledger_transitions, trading.LEDGER_TRANSITIONS_SQL),
     (forecasting.latest_forecasts, forecasting.LATEST_FORECASTS_SQL),

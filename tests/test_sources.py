@@ -3,29 +3,43 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tradewind.operators import backtest
 from tradewind.operators.experience import sample_transitions
-from tradewind.sources.tables import MARKET_ROWS_SCHEMA, TRADE_MESSAGES_SCHEMA, scan_market_csv, write_market_csv
+from tradewind.sources.tables import TRADE_MESSAGES_SCHEMA, scan_market_csv
 from tradewind.streaming.trades import TradeIngestWriter
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
-def test_csv_lines_come_back_as_written(spark, tmp_path, zone):
-    at = dt.datetime(2009, 3, 8, 2, 30, 1, 250)
-    line = ("h/2009.csv", 2, "ABC", " 2009-01-05", "1,000.5", "", None, 'a "b"', "n/a", "7 ", at)
-    rows = [line] * 3 + [("h/2009.csv", 3, None, "", None, None, None, None, None, None, at)]
-    before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", zone)
+def test_market_files_of_other_programs(spark, tmp_path, zone):
+    """Made-up files in the forms that exports come in."""
+    (tmp_path / "more").mkdir()
+    files = {
+        "more/all.csv": 'Date,Ticker,Adj Close,Close,Note\n2009-01-05, ABC ,"1,000.5",n/a,"two\n\nlines"\n\n2009-01-06,DEF,"",,"a ""b"""\n',
+        "XYZ.csv": "\ufeffdate,open,high,low,close,volume\r\n" + "".join(f"2009-02-{i % 28 + 1:02},{i},2,3,{i},5\r\n" for i in range(5000)),
+    }
+    landed = dt.datetime(2009, 3, 8, 2, 30, 1, tzinfo=dt.timezone.utc)
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+        os.utime(tmp_path / name, (landed.timestamp(), landed.timestamp()))
+    settings = {"spark.sql.session.timeZone": zone, "spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        write_market_csv(spark.createDataFrame(rows, MARKET_ROWS_SCHEMA), str(tmp_path / "csv"))
-        got = [tuple(r) for r in scan_market_csv(spark, str(tmp_path / "csv")).collect()]
+        rows = scan_market_csv(spark, str(tmp_path)).collect()
     finally:
-        spark.conf.set("spark.sql.session.timeZone", before)
-    assert sorted(got, key=str) == sorted(rows, key=str)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.loaded_at for r in rows} == {landed.replace(tzinfo=None)}
+    got = {name: sorted(tuple(r)[1:-1] for r in rows if r.source_file.endswith(name)) for name in files}
+    assert got["more/all.csv"] == [(2, " ABC ", "2009-01-05", None, None, None, "n/a", "1,000.5", None),
+                                   (6, "DEF", "2009-01-06", None, None, None, None, "", None)]
+    assert got["XYZ.csv"] == [(i + 2, "XYZ", f"2009-02-{i % 28 + 1:02}", str(i), "2", "3", str(i), None, "5") for i in range(5000)]
 
 
 def test_messages_of_different_partitions_are_kept_apart(spark, tmp_path):
