@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import normalized_rows, spark_rows
 from tradewind.operators import latest, prices, trades
 from tradewind.operators.merge import merge_into_table
-from tradewind.sources.tables import read_table
+from tradewind.sources.tables import TRADE_MESSAGES_SCHEMA, read_table
 from tradewind.streaming import trades as stream
 
 
@@ -60,27 +63,48 @@ def test_minute_bars_do_not_depend_on_batching(spark, root):
     src_folder = _split_messages(spark, root, 4)
     all_messages = read_table(spark, root, "trade_messages")
     want = trades.minute_bars(trades.on_time_for_minute_bars(trades.deduplicated_trades(all_messages)))
-    bars_path, clock = os.path.join(base, "minute"), os.path.join(base, "clock")
+    bars_path, state = os.path.join(base, "minute"), os.path.join(base, "state")
     # One arrival slice per micro-batch, with a stop and restart in between.
     first = stream.message_stream(spark, os.path.join(src_folder, "part[01]"), max_files_per_trigger=1)
-    stream.start_minute_bars(first, bars_path, os.path.join(base, "c"), clock_path=clock).awaitTermination()
+    stream.start_minute_bars(first, bars_path, state).awaitTermination()
     rest = stream.message_stream(spark, os.path.join(src_folder, "part*"), max_files_per_trigger=1)
-    for _ in range(2):  # a run after the feed has ended appends nothing
-        stream.finish_minute_bars(rest, bars_path, os.path.join(base, "c"), clock)
-        got = stream.read_minute_bars(spark, bars_path)
+    for _ in range(2):  # a run without new messages changes nothing
+        stream.start_minute_bars(rest, bars_path, state).awaitTermination()
+        got = stream.read_minute_bars(spark, bars_path, state)
         assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(want.select(*got.columns)))
 
 
-def test_late_trades_update_their_daily_bar(spark, root):
+def test_minute_bars_after_a_stop_within_a_minute(spark, tmp_path):
+    """A stop after every one of a few made-up messages changes no bar."""
+    at = dt.datetime(2008, 9, 1, 14, 0)
+    offsets = [5, 20, 50, 55, 61, 62, 900, 901]
+    for n, seconds in enumerate(offsets):
+        ts = at + dt.timedelta(seconds=seconds)
+        payload = json.dumps({"trade_id": n, "sym": "ABC", "ts": ts.isoformat(timespec="microseconds"), "px": 10.0 + n % 3, "qty": 1})
+        (spark.createDataFrame([(n, 0, n, "ABC", payload, ts)], TRADE_MESSAGES_SCHEMA).coalesce(1).write.mode("append")
+         .parquet(str(tmp_path / "messages")))
+        stream.start_minute_bars(stream.message_stream(spark, str(tmp_path / "messages")), str(tmp_path / "bars"), str(tmp_path / "state")).awaitTermination()
+    got = stream.read_minute_bars(spark, str(tmp_path / "bars"), str(tmp_path / "state")).orderBy("minute").collect()
+    minutes = [[10.0 + n % 3 for n, s in enumerate(offsets) if s // 60 == m] for m in (0, 1, 15)]
+    assert [tuple(r)[2:] for r in got] == [(p[0], max(p), min(p), p[-1], len(p), len(p)) for p in minutes]
+
+
+def test_late_trades_update_their_daily_bar(spark, root, monkeypatch):
     base = tempfile.mkdtemp(prefix="days-")
     table, bars, state = (os.path.join(base, n) for n in ("trades", "bars", "state"))
+    monkeypatch.setattr(stream, "MERGED_BATCHES", 2)  # six batches: parts of three levels
     every = trades.deduplicated_trades(read_table(spark, root, "trade_messages")).withColumn("trade_date", F.to_date("trade_ts"))
-    for part in (0, 1):  # the second half of every day's trades arrives after its bars were stored
-        every.where(F.col("trade_id") % 2 == part).write.mode("append").partitionBy("trade_date").parquet(table)
-        stream.start_daily_bars(stream.trade_stream(spark, table), table, bars, state).awaitTermination()
+    for part in range(6):  # a part of every day's trades arrives after its bars were stored
+        fresh = every.where(F.col("trade_id") % 6 == part)
+        fresh.write.mode("append").partitionBy("trade_date").parquet(table)
+        stream.start_daily_bars(stream.trade_stream(spark, table), bars, state).awaitTermination()
+        if part % 2:
+            continue
+        stream.DailyBarWriter(bars)(fresh, part)  # the last batch once more, as after a failure
         want = trades.daily_bars(stream.read_trades(spark, table))
         got = stream.read_daily_bars(spark, bars)
         assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(want.select(*got.columns)))
+    assert {p.name for p in pathlib.Path(bars).iterdir() if p.is_dir()} == {"level=0", "level=1", "level=2"}
 
 
 def test_merge_is_idempotent_and_order_free(spark, root):

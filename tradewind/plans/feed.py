@@ -95,7 +95,7 @@ def stream_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     paths = run_ingest(spark, root)
     base = os.path.dirname(paths["trades"])
     bars_path = os.path.join(base, "daily_bars")
-    q = stream.start_daily_bars(stream.trade_stream(spark, paths["trades"]), paths["trades"], bars_path,
+    q = stream.start_daily_bars(stream.trade_stream(spark, paths["trades"]), bars_path,
                                 os.path.join(base, "checkpoints", "daily_bars"))
     q.awaitTermination()
     return stream.read_daily_bars(spark, bars_path)
@@ -111,12 +111,11 @@ group by symbol, date_trunc('minute', trade_ts)"""
 
 
 def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
-    """One-minute bars of on-time trades, appended once final, streamed from the messages."""
+    """One-minute bars of on-time trades: those final in the stream's table, and those still open in its state."""
     base = scratch_path(spark, "minute_bars")
-    bars_path = os.path.join(base, "bars")
-    stream.finish_minute_bars(stream.message_stream(spark, message_table_glob(root)), bars_path,
-                              os.path.join(base, "checkpoint"), os.path.join(base, "clock"))
-    return stream.read_minute_bars(spark, bars_path)
+    bars_path, checkpoint = os.path.join(base, "bars"), os.path.join(base, "checkpoint")
+    stream.start_minute_bars(stream.message_stream(spark, message_table_glob(root)), bars_path, checkpoint).awaitTermination()
+    return stream.read_minute_bars(spark, bars_path, checkpoint)
 
 
 LATE_TRADES_SQL = f"""

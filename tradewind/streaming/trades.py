@@ -3,8 +3,8 @@
 Three streams, each restartable from its own checkpoint:
 
 ``ingest``       raw messages -> parsed trades (each real trade once) + quarantine
-``daily bars``   trades table -> per symbol and day OHLC/VWAP bars, updated as
-                 late trades arrive
+``daily bars``   trades table -> partial bars per batch, merged to OHLC/VWAP bars
+                 per symbol and day when read, so late trades count too
 ``minute bars``  raw messages -> per symbol and minute OHLC bars of on-time
                  trades, deduplicated within the watermark, appended once final
 
@@ -23,7 +23,7 @@ import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,53 +159,84 @@ def trade_stream(spark: SparkSession, trades_path: str, max_files_per_trigger: i
     return reader.parquet(trades_path)
 
 
-# --- daily bars: updated in place as late trades arrive ------------------------
+# --- daily bars: partial bars per batch, merged when read ----------------------
+
+# What a partial bar holds; bars of the same symbol and day merge field by field.
+PARTIAL_BARS_SCHEMA = ("symbol string, trade_date date, first struct<trade_ts: timestamp_ntz, trade_id: bigint, price: double>, "
+                       "high double, low double, last struct<trade_ts: timestamp_ntz, trade_id: bigint, price: double>, "
+                       "value double, volume bigint, trades bigint, level int, number bigint")
+#: Batches whose partial bars are merged into one part.
+MERGED_BATCHES = 64
+
+
+def _merged_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol", "trade_date").agg(
+        F.min("first").alias("first"), F.max("high").alias("high"), F.min("low").alias("low"), F.max("last").alias("last"),
+        F.sum("value").alias("value"), F.sum("volume").alias("volume"), F.sum("trades").alias("trades"))
+
 
 class DailyBarWriter:
-    """``foreachBatch`` sink: rebuild the bars of the days that a batch of trades touches.
+    """``foreachBatch`` sink: one partial bar per symbol and day of the trades in a batch.
 
-    The bars are partitioned by day.  A touched day is computed afresh from the
-    trades table and replaces its folder, so a late trade updates its bar, a
-    replayed batch changes nothing, and neither state nor history grows.
+    No stored trade is read, so a batch costs what it brings.  The part is named
+    by the batch, so a replay replaces it.  When ``MERGED_BATCHES`` batches are
+    done, their parts are merged into one of the next level.
     """
 
-    def __init__(self, trades_path: str, bars_path: str):
-        self.trades_path = trades_path
+    def __init__(self, bars_path: str):
         self.bars_path = bars_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        stored = batch.sparkSession.read.schema(STORED_TRADES_SCHEMA).parquet(self.trades_path)
-        bars = ops.daily_bars(_partitions_of(stored, "trade_date", batch).select(*ops.TRADE_COLUMNS))
-        (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("trade_date").parquet(self.bars_path))
-
-
-def start_daily_bars(trades: DataFrame, trades_path: str, bars_path: str, checkpoint: str, available_now: bool = True):
-    """Keep daily bars up to date with ``trades``, the stream of the table at ``trades_path``."""
-    writer = (trades.select("trade_date").writeStream.foreachBatch(DailyBarWriter(trades_path, bars_path))
-              .option("checkpointLocation", checkpoint))
+        spark = batch.sparkSession
+        at = F.struct("trade_ts", "trade_id", "price")
+        self._write(_merged_parts(batch.select(
+            "symbol", "trade_date", at.alias("first"), F.col("price").alias("high"), F.col("price").alias("low"), at.alias("last"),
+            (F.col("price") * F.col("qty")).alias("value"), F.col("qty").alias("volume"), F.lit(1).alias("trades"))), 0, batch_id)
+        # The batches before this one are committed: their parts no longer change.
+        done, level = batch_id, 0
+        while done and done % MERGED_BATCHES == 0:
+            done //= MERGED_BATCHES
+            parts = _partial_bars(spark, self.bars_path).where(
+                (F.col("level") == level) & F.col("number").between((done - 1) * MERGED_BATCHES, done * MERGED_BATCHES - 1))
+            level += 1
+            self._write(_merged_parts(parts), level, done - 1)
+
+    def _write(self, parts: DataFrame, level: int, number: int) -> None:
+        parts.write.mode("overwrite").parquet(os.path.join(self.bars_path, f"level={level}", f"number={number}"))
+
+
+def _partial_bars(spark: SparkSession, bars_path: str) -> DataFrame:
+    return spark.read.schema(PARTIAL_BARS_SCHEMA).parquet(bars_path)
+
+
+def start_daily_bars(trades: DataFrame, bars_path: str, checkpoint: str, available_now: bool = True):
+    """Keep daily bars up to date with ``trades``, the stream of the trades table."""
+    writer = (trades.select("symbol", "trade_date", "trade_ts", "trade_id", "price", "qty").writeStream
+              .foreachBatch(DailyBarWriter(bars_path)).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-DAILY_BARS_SCHEMA = ("symbol string, open double, high double, low double, close double, vwap double, volume long, "
-                     "trades long, trade_date date")
-
-
 def read_daily_bars(spark: SparkSession, bars_path: str) -> DataFrame:
-    """Current daily bars, one per symbol and day."""
-    return spark.read.schema(DAILY_BARS_SCHEMA).parquet(bars_path).select(
-        "symbol", "trade_date", "open", "high", "low", "close", "vwap", "volume", "trades")
+    """Current daily bars, one per symbol and day: each trade counts through the highest part that holds it."""
+    parts = _partial_bars(spark, bars_path)
+    numbers = {(r["level"], r["number"]) for r in parts.select("level", "number").distinct().collect()}
+    merged = {(level - 1, number * MERGED_BATCHES + i) for level, number in numbers if level for i in range(MERGED_BATCHES)}
+    newest = [F.struct(F.lit(level).alias("level"), F.lit(number).cast("long").alias("number")) for level, number in numbers - merged]
+    current = _merged_parts(parts.where(F.struct("level", "number").isin(newest)))
+    return current.select("symbol", "trade_date", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"),
+                          (F.col("value") / F.col("volume")).alias("vwap"), "volume", "trades")
 
 
 # --- minute bars: appended once when final --------------------------------------
 
 MINUTE_BAR_LATENESS = dt.timedelta(minutes=10)
-CLOCK_SCHEMA = T.StructType([T.StructField("trade_ts", T.TimestampNTZType())])
+MINUTE_BARS_SCHEMA = ("symbol string, minute timestamp_ntz, open double, high double, low double, close double, "
+                      "volume bigint, trades bigint")
 
 
-def minute_bar_stream(messages: DataFrame, clock: DataFrame | None = None) -> DataFrame:
+def minute_bar_stream(messages: DataFrame) -> DataFrame:
     """Minute bars of on-time trades from the raw message stream, final under a watermark.
 
     Each message is judged by its own delay: a message delivered more than
@@ -216,75 +247,53 @@ def minute_bar_stream(messages: DataFrame, clock: DataFrame | None = None) -> Da
     the watermark (largest trade time seen minus ten minutes) never passes an
     on-time trade's time, so no on-time trade is dropped and each bar is
     emitted once, when its minute can no longer change.
-
-    ``clock`` is a stream of times without trades, which only move the watermark.
     """
     trades = ops.trade_rows(ops.parse_messages(messages)).where(F.col("status") == "good")
     on_time = ops.on_time_for_minute_bars(trades).select("trade_id", "symbol", "trade_ts", "price", "qty")
-    if clock is not None:
-        on_time = on_time.unionByName(clock, allowMissingColumns=True)
     # Watermarks need a zoned timestamp; with the session zone at UTC the
     # wall-clock values are unchanged.
     unique = (on_time.withColumn("_event", F.col("trade_ts").cast("timestamp"))
               .withWatermark("_event", f"{int(MINUTE_BAR_LATENESS.total_seconds())} seconds")
               .dropDuplicatesWithinWatermark(["trade_id"]))
-    agg = (unique.groupBy("symbol", F.window("_event", "1 minute").alias("w"))
-           .agg(F.min(F.struct("trade_ts", "trade_id", "price")).alias("_first"), F.max("price").alias("high"),
-                F.min("price").alias("low"), F.max(F.struct("trade_ts", "trade_id", "price")).alias("_last"),
-                F.sum("qty").cast("long").alias("volume"), F.count("trade_id").alias("trades")))
-    # Times without trades are left out only here: a filter on a plain column
-    # would move below the watermark and hide them from it.
-    return agg.where(F.col("trades") > 0).select(
-        "symbol", F.col("w.start").cast(T.TimestampNTZType()).alias("minute"),
-        F.col("_first.price").alias("open"), "high", "low", F.col("_last.price").alias("close"), "volume", "trades")
-
-
-def start_minute_bars(messages: DataFrame, bars_path: str, checkpoint: str, available_now: bool = True,
-                      clock_path: str | None = None):
-    """Start the minute-bar stream into an append-only Parquet table (exactly-once file sink).
-
-    With ``clock_path``, ``finish_minute_bars`` can close the last bars of a feed that has ended.
-    """
-    clock = None
-    if clock_path is not None:
-        spark = messages.sparkSession
-        if _read_or_none(spark, clock_path, CLOCK_SCHEMA) is None:
-            spark.createDataFrame([], CLOCK_SCHEMA).write.parquet(clock_path)
-        clock = spark.readStream.schema(CLOCK_SCHEMA).parquet(clock_path)
-    writer = (minute_bar_stream(messages, clock).writeStream.outputMode("append").format("parquet")
+    agg = unique.groupBy("symbol", F.window("_event", "1 minute").alias("w")).agg(
+        F.min(F.struct("trade_ts", "trade_id", "price")).alias("first"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max(F.struct("trade_ts", "trade_id", "price")).alias("last"), F.sum("qty").alias("volume"), F.count("trade_id").alias("trades"))
+    return agg.select(*_minute_bar_columns("w", ""))
+
+
+# What the stream keeps of a minute that is not final yet, in the order of its aggregates.
+_OPEN_BAR = ("struct<first: struct<trade_ts: timestamp_ntz, trade_id: bigint, price: double>, high: double, low: double, "
+             "last: struct<trade_ts: timestamp_ntz, trade_id: bigint, price: double>, volume: bigint, trades: bigint>")
+
+
+def _minute_bar_columns(window: str, bar: str) -> list[Column]:
+    values = [F.col(f"{bar}{name}").alias(alias) for name, alias in (
+        ("first.price", "open"), ("high", "high"), ("low", "low"), ("last.price", "close"), ("volume", "volume"), ("trades", "trades"))]
+    return [F.col("symbol"), F.col(f"{window}.start").cast(T.TimestampNTZType()).alias("minute"), *values]
+
+
+def start_minute_bars(messages: DataFrame, bars_path: str, checkpoint: str, available_now: bool = True):
+    """Start the minute-bar stream into an append-only Parquet table (exactly-once file sink)."""
+    writer = (minute_bar_stream(messages).writeStream.outputMode("append").format("parquet")
               .option("path", bars_path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def finish_minute_bars(messages: DataFrame, bars_path: str, checkpoint: str, clock_path: str) -> None:
-    """Process all messages there are and append every bar, the last ones included.
+def open_minute_bars(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The bars that a stopped stream still holds open, from the state in its checkpoint."""
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first()["operatorId"]).load(checkpoint)
+    return (state.select("key.symbol", F.col("key.window").alias("w"), F.col("value").cast(_OPEN_BAR).alias("bar"))
+            .select(*_minute_bar_columns("w", "bar.")))
+
+
+def read_minute_bars(spark: SparkSession, bars_path: str, checkpoint: str | None = None) -> DataFrame:
+    """The stored minute bars, all final; with the stream's ``checkpoint``, its open bars too.
 
-    Once the messages are read, a time just past the last trade's minute goes
-    through the same stream, so that its watermark closes the bars still open.
-    A later run goes on from there and appends no bar twice; on-time trades of a
-    minute closed this way no longer count.
+    An open bar is only read, never stored: a later run goes on with it and
+    appends it once, when it is final.
     """
-    query = start_minute_bars(messages, bars_path, checkpoint, clock_path=clock_path)
-    query.awaitTermination()
-    seen = [p["eventTime"]["max"] for p in query.recentProgress if "max" in p["eventTime"]]
-    if not seen:
-        return
-    last = dt.datetime.fromisoformat(max(seen)).replace(tzinfo=None)
-    end = last + MINUTE_BAR_LATENESS + dt.timedelta(minutes=1)
-    messages.sparkSession.createDataFrame([(end,)], CLOCK_SCHEMA).write.mode("append").parquet(clock_path)
-    start_minute_bars(messages, bars_path, checkpoint, clock_path=clock_path).awaitTermination()
-
-
-def read_minute_bars(spark: SparkSession, bars_path: str) -> DataFrame:
-    """The stored minute bars."""
-    return spark.read.schema(minute_bars_schema()).parquet(bars_path)
-
-
-def minute_bars_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("symbol", T.StringType()), T.StructField("minute", T.TimestampNTZType()),
-        T.StructField("open", T.DoubleType()), T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()), T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()), T.StructField("trades", T.LongType())])
+    final = spark.read.schema(MINUTE_BARS_SCHEMA).parquet(bars_path)
+    return final if checkpoint is None else final.unionByName(open_minute_bars(spark, checkpoint))
