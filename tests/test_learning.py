@@ -115,6 +115,24 @@ def test_each_policy_learns_from_its_own_series(spark):
     assert runs[0]["A"] == runs[1]["A"] and runs[0]["B"] != runs[1]["B"]
 
 
+def test_episodes_read_states_in_place_and_few_transitions(spark, tmp_path):
+    from tests.test_plans import executed_plan
+    config = pol.PolicyConfig(lookback=2, hidden=(4,))
+    days = pol.store_by_series(pol.trading_days(_made_up_states(spark, 0.0)), "stored_days", str(tmp_path / "days"))
+    policies = spark.createDataFrame([("A", None)], "series_id string, weights array<double>")
+    try:
+        plan = executed_plan(pol.series_q_values(days, policies, config))
+        assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1  # that of the policies
+    finally:
+        spark.sql("drop table stored_days")
+    for episode in range(1, 6):
+        (spark.createDataFrame([("A", 1, 1, 0.0, 9, 9, 3)], "series_id string, idx long, action int, reward double, steps long, last_step long, span int")
+         .write.partitionBy("span").parquet(str(tmp_path / f"steps/episode={episode}")))
+    memory = pol.replay_memory(pol.read_transitions(spark, str(tmp_path / "steps")), 5, capacity=10)
+    assert len(memory.inputFiles()) == 5 and "PartitionFilters: [isnotnull" in executed_plan(memory)
+    assert "ceil" in executed_plan(memory).lower().split("partitionfilters")[1].split("pushedfilters")[0]
+
+
 def test_refit_moves_values_towards_rewards(spark):
     config = pol.PolicyConfig(lookback=2, hidden=(8,), gamma=0.0, lr=0.02, batch_size=4)
     days = pol.trading_days(_made_up_states(spark, 0.0).where("series_id = 'A'"))
@@ -199,6 +217,7 @@ def test_replay_memory_equals_recent_transitions(spark):
                 idx = 10 + k
                 rows.append((sid, ep, idx, steps, 10 + steps - 1, hash((sid, ep, idx)) & 0xFFFFFFF))
     df = spark.createDataFrame(rows, "agent_id string, episode int, idx long, steps long, last_step long, exp_id long")
+    df = df.withColumn("span", F.floor(F.log2("steps")).cast("int"))
     for capacity in (1, 3, 6, 11, 100):
         fast = {r.exp_id for r in pol.replay_memory(df, 4, capacity).collect()}
         slow = {r.exp_id for r in recent_transitions(df.withColumnRenamed("idx", "step"), capacity).collect()}

@@ -44,6 +44,11 @@ def test_transition_scan_skips_state_arrays_when_unused(spark, root):
         assert "state:" not in schema and "q_values:" not in schema
 
 
+def test_transitions_build_their_arrays_after_the_last_exchange(spark, root):
+    above, _, below = executed_plan(trading.ledger_transitions(spark, root)).partition("collect_list(close")
+    assert "Exchange" not in above and "Exchange" in below
+
+
 def test_feed_scan_skips_broker_positions(spark, root):
     plan = executed_plan(feed.trade_feed_quality(spark, root))
     for schema in read_schemas(plan):

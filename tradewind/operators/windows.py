@@ -56,6 +56,12 @@ def index_bars(bars: DataFrame) -> DataFrame:
     return dense_index(bars, ["series_id"], ["date"], F.trunc("date", "month"))
 
 
+def state_forecasts(forecasts: DataFrame, model: str = STATE_MODEL) -> DataFrame:
+    """The chosen model's usable forecast per series and day, as ``forecast``."""
+    return (forecasts.where((F.col("model_id") == model) & is_number("predicted_close"))
+            .select("series_id", F.col("target_date").alias("date"), F.col("predicted_close").alias("forecast")))
+
+
 def state_vectors(bars: DataFrame, forecasts: DataFrame | None, lookback: int = LOOKBACK,
                   model: str = STATE_MODEL, keep_close: bool = False) -> DataFrame:
     """Policy state per series and day: previous ``lookback`` closes, then the forecast.
@@ -71,11 +77,8 @@ def state_vectors(bars: DataFrame, forecasts: DataFrame | None, lookback: int =
                                        F.collect_list("close").over(frame).alias("_x")))
                .where(F.col("idx") >= lookback))
     if forecasts is not None:
-        fc = (forecasts.where(F.col("model_id") == model)
-              .select("series_id", F.col("target_date").alias("date"),
-                      F.col("predicted_close").alias("_fc")))
-        windows = windows.join(fc, ["series_id", "date"], "left")
-        forecast = F.when(is_number("_fc"), F.col("_fc")).otherwise(F.lit(0.0))
+        windows = windows.join(state_forecasts(forecasts, model), ["series_id", "date"], "left")
+        forecast = F.coalesce("forecast", F.lit(0.0))
     else:
         forecast = F.lit(0.0)
     extra = ["close"] if keep_close else []

@@ -228,4 +228,5 @@ from j where k < nb and state is not null and next_state is not null"""
 
 def ledger_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Learning transitions (state, action, reward, next state, end flag) from the ledger."""
-    return bt.ledger_transitions(ledger(spark, root), states(spark, root))
+    forecasts = latest_ops.latest_forecasts(read_table(spark, root, "forecast_log"))
+    return bt.ledger_transitions(ledger(spark, root), merged_bars(spark, root), forecasts)
