@@ -62,3 +62,29 @@ def test_delays_do_not_depend_on_the_session_time_zone(spark, root, duck):
         assert_same(feed.late_trade_report(spark, root), duck, feed.LATE_TRADES_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_price_bands_are_within_a_hundredth_of_their_rank(spark):
+    """Made-up trades: one symbol with more a day than a summary holds, one with few and a gap."""
+    import bisect
+    import datetime as dt
+    import math
+    import random
+
+    from tradewind.operators import trades as ops
+    rng = random.Random(5)
+    prices = {("BIG", d): [round(rng.lognormvariate(3, 1), 2) for _ in range(3000)] for d in range(5)}
+    prices |= {("FEW", d): [float(rng.randrange(9)) for _ in range(d % 3 + 1)] for d in range(30) if d != 7}
+    day = lambda d: dt.date(2008, 9, 1) + dt.timedelta(days=d)
+    rows = [(s, dt.datetime.combine(day(d), dt.time(14)), p) for (s, d), found in prices.items() for p in found]
+    summaries = ops.daily_price_summaries(spark.createDataFrame(rows, "symbol string, trade_ts timestamp_ntz, price double"))
+    got = ops.rolling_price_bands(summaries, 4).collect()
+    assert {(r.symbol, r.trade_date) for r in got} == {(s, day(d)) for s, d in prices}
+    for r in got:
+        window = [d for s, d in sorted(prices) if s == r.symbol and day(d) <= r.trade_date][-4:]
+        held = sorted(p for d in window for p in prices[r.symbol, d])
+        assert (r.first_date, r.n) == (day(window[0]), len(held))
+        for q, value in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+            low, high = bisect.bisect_left(held, value) + 1, bisect.bisect_right(held, value)
+            wanted = math.ceil(round(q * len(held), 9))
+            assert low <= high and low - 0.01 * len(held) <= wanted <= high + 0.01 * len(held)

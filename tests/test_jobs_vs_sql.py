@@ -53,6 +53,7 @@ CASES = [
     (forecasting.trend_accuracy, forecasting.TREND_ACCURACY_SQL),
     (forecasting.trend_preview, forecasting.TREND_PREVIEW_SQL),
     (forecasting.forecast_trend_confusion, forecasting.TREND_CONFUSION_SQL),
+    (forecasting.forecasts_as_known, forecasting.FORECASTS_AS_KNOWN_SQL),
     (agents.greedy_action, agents.GREEDY_ACTION_SQL),
     (agents.epsilon_greedy_action, agents.EPSILON_GREEDY_SQL),
     (agents.epsilon_schedule, agents.EPSILON_SCHEDULE_SQL),

@@ -222,3 +222,42 @@ def test_replay_memory_equals_recent_transitions(spark):
         fast = {r.exp_id for r in pol.replay_memory(df, 4, capacity).collect()}
         slow = {r.exp_id for r in recent_transitions(df.withColumnRenamed("idx", "step"), capacity).collect()}
         assert fast == slow
+
+
+def test_saved_forecasters_are_judged_without_training(spark, tmp_path):
+    from tradewind.models.trainer import TrainConfig
+    from tradewind.operators.forecasts import score_samples
+    rows = [(s, i, 10.0 + i % 5, "train" if i < 30 else "validation" if i < 40 else "test") for s in "AB" for i in range(55)]
+    prepared = (spark.createDataFrame(rows, "series_id string, idx long, close double, split string")
+                .withColumn("lo", F.lit(10.0)).withColumn("hi", F.lit(20.0)).withColumn("scaled", (F.col("close") - 10) / 10))
+    fitted = fc.fit_series_forecasters(prepared, 5, hidden=3, config=TrainConfig(epochs=1)).where("series_id = 'A'")
+    fitted.write.parquet(str(tmp_path / "models"))
+    stored = spark.read.parquet(str(tmp_path / "models"))
+    # On the validation split they give the forecasts of their training run.
+    again = fc.saved_forecasts(prepared, stored, "validation", hidden=3).select("predicted", "actual", "last_known").collect()
+    np.testing.assert_allclose(sorted(map(tuple, again)), sorted(map(tuple, stored.first().validation)), rtol=1e-6)
+    assert [(r.series_id, r.n_windows) for r in score_samples(fc.saved_forecasts(prepared, stored, hidden=3)).collect()] == [("A", 10)]
+
+
+def test_last_known_dates_of_files_out_of_order(spark):
+    """Made-up load times: some days land long after later ones."""
+    import datetime as dt
+    import random
+
+    from tradewind.operators.forecasts import forecasts_as_known
+    rng = random.Random(3)
+    at = lambda n: dt.datetime(2010, 1, 1) + dt.timedelta(hours=n)
+    day = lambda n: dt.date(2010, 1, 1) + dt.timedelta(days=n)
+    versions = [(s, day(d), float(100 * d + k), at(24 * d + rng.randrange(900)), None) for s in "AB" for d in range(30) for k in range(rng.randrange(3))]
+    made = [(i, "m", rng.choice("ABC"), day(rng.randrange(32)), 1.0, at(rng.randrange(1200))) for i in range(400)]
+    got = forecasts_as_known(
+        spark.createDataFrame(made + made[:5], "forecast_id long, model_id string, ticker string, target_date date, predicted_close double, made_at timestamp_ntz"),
+        spark.createDataFrame(versions, "series_id string, date date, close double, valid_from timestamp_ntz, valid_to timestamp_ntz")).collect()
+    assert len(got) == len(made)
+    for r in got:
+        _, _, series, target, _, when = made[r.forecast_id]
+        mine = sorted((d, t, c) for s, d, c, t, _ in versions if s == series)
+        known = [(d, c) for d, t, c in mine if t <= when]
+        before, own = [c for d, c in known if d < target], [c for d, c in known if d == target]
+        later = [c for d, t, c in mine if d == target]
+        assert (r.last_known, r.hindsight, r.actual) == (before[-1] if before else None, bool(own), own[-1] if own else later[0] if later else None)

@@ -245,6 +245,38 @@ def price_quantiles(trades: DataFrame, accuracy: int = 10000) -> DataFrame:
                       F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p95"))
 
 
+# Size of a stored price summary: its quantiles are off by less than 1 % of the rows, those of few rows are exact.
+SUMMARY_SIZE = 1000
+BAND_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
+
+def daily_price_summaries(trades: DataFrame) -> DataFrame:
+    """Per symbol and day, the number of trades and a mergeable sketch of their prices."""
+    return (trades.groupBy("symbol", F.to_date("trade_ts").alias("trade_date"))
+            .agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("price", SUMMARY_SIZE).alias("prices")))
+
+
+def merged_price_summaries(summaries: DataFrame, *keys: str) -> DataFrame:
+    """Price quantiles of all summaries with equal ``keys``, with their first date and number of trades.
+
+    Filter the summaries by date first to ask about any range of days.
+    """
+    merged = summaries.groupBy(*keys).agg(F.min("trade_date").alias("first_date"), F.sum("n").alias("n"),
+                                          F.kll_merge_agg_double("prices", SUMMARY_SIZE).alias("prices"))
+    return merged.select(*keys, "first_date", "n", *[F.kll_sketch_get_quantile_double("prices", F.lit(q)).alias(name)
+                                                     for name, q in BAND_QUANTILES.items()])
+
+
+def rolling_price_bands(summaries: DataFrame, days: int = 20) -> DataFrame:
+    """Price quantiles of each symbol's last ``days`` trading days, for every day with trades.
+
+    Each summary is handed to the days whose window it lies in; trades are not read.
+    """
+    ahead = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(0, days - 1)
+    given = summaries.withColumn("days", F.collect_list("trade_date").over(ahead)).withColumn("day", F.explode("days"))
+    return merged_price_summaries(given, "symbol", "day").withColumnRenamed("day", "trade_date")
+
+
 def approx_distinct_trades(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct trade ids and exact message count per venue and day.
 

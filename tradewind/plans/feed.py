@@ -158,6 +158,13 @@ def approx_trade_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.price_quantiles(trades(spark, root))
 
 
+def rolling_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """5th, 50th and 95th percentile price of each symbol's last 20 trading days, from stored daily summaries."""
+    path = scratch_path(spark, "price_summaries")
+    ops.daily_price_summaries(trades(spark, root)).write.parquet(path)
+    return ops.rolling_price_bands(spark.read.parquet(path))
+
+
 def approx_distinct_trades(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct trades and exact messages per venue and day."""
     return ops.approx_distinct_trades(messages(spark, root))

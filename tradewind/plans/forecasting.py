@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradewind.operators import forecasts as ops
 from tradewind.operators import latest as latest_ops
 from tradewind.plans.prices import MERGED_BARS_SQL, merged_bars
+from tradewind.plans.reports import CLOSE_REVISIONS_SQL, close_revision_history
 from tradewind.sources.tables import read_table
 
 LATEST_FORECASTS_SQL = """
@@ -125,3 +126,22 @@ from ({TREND_LABEL_SQL}) t group by model_id, trend_pred, trend_actual"""
 def forecast_trend_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Counts of predicted against actual labels per model."""
     return ops.trend_confusion(labels(spark, root))
+
+
+FORECASTS_AS_KNOWN_SQL = f"""
+with f as (select distinct forecast_id, model_id, ticker as series_id, target_date, predicted_close as predicted, made_at
+           from forecast_log where predicted_close is not null and not isnan(predicted_close)),
+r as ({CLOSE_REVISIONS_SQL}),
+k as (select f.forecast_id, r.date, r.close from f join r on r.series_id = f.series_id and r.date <= f.target_date
+        and r.valid_from <= f.made_at and (r.valid_to is null or r.valid_to > f.made_at))
+select f.forecast_id, model_id, series_id, target_date, predicted,
+       (select arg_max(k.close, k.date) from k where k.forecast_id = f.forecast_id and k.date < f.target_date) as last_known,
+       coalesce((select any_value(k.close) from k where k.forecast_id = f.forecast_id and k.date = f.target_date),
+                (select arg_min(r.close, r.valid_from) from r where r.series_id = f.series_id and r.date = f.target_date)) as actual,
+       exists (select 1 from k where k.forecast_id = f.forecast_id and k.date = f.target_date) as hindsight
+from f"""
+
+
+def forecasts_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged forecast beside the closes known when it was made, flagging those made in hindsight."""
+    return ops.forecasts_as_known(read_table(spark, root, "forecast_log"), close_revision_history(spark, root))

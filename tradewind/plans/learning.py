@@ -23,6 +23,7 @@ from tradewind.models.nn import LSTMRegressor, relative_state
 from tradewind.models.trainer import TrainConfig, single_threaded_workers
 from tradewind.operators import experience as exp_ops
 from tradewind.operators import windows as win_ops
+from tradewind.operators.forecasts import score_samples
 from tradewind.operators.latest import latest_forecasts
 from tradewind.operators.prices import scale_value, unscale_value
 from tradewind.plans.prices import merged_bars, prepared_rows
@@ -116,17 +117,27 @@ def load_model(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("scaler_series", F.lit(scaler_rows).cast("long"))
 
 
-def train_lstm_forecaster(spark: SparkSession, root: str) -> DataFrame:
+def train_lstm_forecaster(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Train one forecaster per series; validation RMSE, MAE and direction accuracy in prices.
 
-    The models are stored as one table keyed by series: weights, the lookback
-    they expect, and training and validation loss per epoch.
+    The models are stored at ``path`` as one table keyed by series: weights, the
+    lookback they expect, and training and validation loss per epoch.
     """
-    path = os.path.join(scratch_path(spark, "forecasters"), "models")
+    path = path or os.path.join(scratch_path(spark, "forecasters"), "models")
     fc.fit_series_forecasters(prepared_rows(spark, root), LOOKBACK).write.parquet(path)
     return fc.series_scores(spark.read.parquet(path))
 
 
+def evaluate_saved_forecaster(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Score the forecasters stored at ``path`` on the untouched test split, without training.
+
+    ``naive_rmse`` and ``naive_mae`` are the errors of forecasting that the close stays as it is.
+    """
+    samples = fc.saved_forecasts(prepared_rows(spark, root), spark.read.parquet(path))
+    missed = F.col("actual") - F.col("last_known")
+    return score_samples(samples, F.sqrt(F.avg(missed * missed)).alias("naive_rmse"), F.avg(F.abs(missed)).alias("naive_mae"))
+
+
 def forecast_lstm_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Per series, validation RMSE and MAE of the trained LSTM beside the 60-day
     trailing-mean forecast on the same samples, and whether the model wins.
