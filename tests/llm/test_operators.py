@@ -140,7 +140,7 @@ def test_pseudonyms_keep_formats_and_links(spark):
     got = {r.doc_id: r for r in pseudonyms.pseudonymise(frame(spark, rows), "k").collect()}
     new = got[1].text
     assert re.fullmatch(r"(\d{4} ){3}\d{4}, \d{16}; \+1 \(\d{3}\) \d{3}-\d{4} (\d{1,3}\.){3}\d{1,3} "
-                        r"user\d{10}@mail\.example\.com \d{4}-\d\d-\d\d 1990-02-29", new)
+                        r"user[0-9a-f]{24}@mail\.example\.com \d{4}-\d\d-\d\d 1990-02-29", new)
     card = new[21:37]
     assert new[:19].replace(" ", "") == card == got[2].text[2:18] != "4111111111111111"
     assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(card))) % 10 == 0
@@ -148,7 +148,7 @@ def test_pseudonyms_keep_formats_and_links(spark):
 
 
 def test_pseudonyms_of_other_countries(spark):
-    texts = {"andré@mail.example": r"user\d{10}@mail\.example", "(josé.garcía@müller.example)": r"\(user\d{10}@müller\.example\)",
+    texts = {"andré@mail.example": r"user[0-9a-f]{24}@mail\.example", "(josé.garcía@müller.example)": r"\(user[0-9a-f]{24}@müller\.example\)",
              "+49 30 1234567": r"\+49 \d\d \d{7}", "+33 1 23 45 67 89.": r"\+33 \d( \d\d){4}\.", "+49 (0)30/123 45-67": r"\+49 \(\d\)\d\d/\d{3} \d\d-\d\d",
              "+49 30 1234567 10.0.0.255": r"\+49 \d\d \d{7} (\d{1,3}\.){3}\d{1,3}"}
     rows = [(i, text, None, None) for i, text in enumerate(texts)]
@@ -157,6 +157,34 @@ def test_pseudonyms_of_other_countries(spark):
         assert re.fullmatch(form, got[i].text) and got[i].text != text and got[i].n_replaced == 1 + (i == 5), got[i]
 
 
+def test_pseudonyms_of_national_forms(spark):
+    texts = {"123-45-6789": r"\d{3}-\d\d-\d{4}", "5551234567": r"\d{10}", "12/03/1990": r"\d\d/\d\d/\d{4}", "31.12.1990": r"\d\d\.\d\d\.\d{4}",
+             "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d", "GB82WEST12345698765432": r"GB\d\dWEST\d{14}", "2100-05-05": r"\d{4}-\d\d-\d\d"}
+    rows = [(i, f"so {text}, yes", None, None) for i, text in enumerate(texts)] + [(90, "the year 2100, page 12345 of 31.12", None, None)]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(frame(spark, rows), "k").collect()}
+    for i, (text, form) in enumerate(texts.items()):
+        new = got[i].text[3:-5]
+        assert re.fullmatch(form, new) and new != text, got[i]
+        if text[:2].isalpha():
+            plain = new.replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert got[90].text == rows[-1][1]
+
+
+def test_fingerprints_use_only_terms_of_the_band(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join({"all", *words(rng, 30, 60), f"rare{i}"}), None, None) for i in range(400)]
+    counts = {}
+    for _, text, *_ in rows:
+        for word in set(text.split()):
+            counts[word] = counts.get(word, 0) + 1
+    lexicons = fingerprints.fit_lexicons(frame(spark, rows), (0.1, 0.5))
+    want = [word for word, n in counts.items() if 40 <= n <= 200]
+    assert lexicons.terms.tolist() == sorted(int(x) for x in fingerprints.hash_words([w.encode() for w in want]))
+    a, b = (fingerprints.fingerprint(text, lexicons) for text in (rows[0][1], rows[0][1].upper() + " unseen"))
+    assert a == b
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     got = [r[0] for r in numbers.select(pseudonyms.permuted_digits(F.col("n"), F.lit("k"))).collect()]
@@ -175,7 +203,16 @@ def test_web_archive_records(spark):
     assert f"Content-Length: {len(text['content'].encode())}" in head and body == text["content"] + "\r\n\r\n"
     assert f"WARC-Block-Digest: {warc.digest(text['content'].encode())}" in head
     empty = derived({**source, "payload": None, "http_headers": None, "target_uri": None, "date": None})
-    assert empty[1]["content"] == "" and "WARC-Date" not in empty[1]["record"]
+    assert empty[1]["content"] == "" and re.search("\r\nWARC-Date: 20\\d\\d-", empty[1]["record"])
+
+
+def test_web_archive_files_are_read_back(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", f"<p>é {i}</p>\n\n<p>two</p>" * i) for i in range(20)] + [(99, None, None)],
+                                  "page_id long, url string, html string")
+    records = warc.derive_records(warc.page_responses(pages), "2020-01-01T00:00:00Z").repartition(3)
+    warc.write_records(records, str(tmp_path / "files"))
+    got = {(r.fields["WARC-Record-ID"], r.fields["WARC-Date"], r.content) for r in warc.read_records(spark, str(tmp_path / "files")).collect()}
+    assert got == {(r.record_id, "2020-01-01T00:00:00Z", r.content) for r in records.collect()} and len(got) == 42
 
 
 def test_languages_on_held_out_text(spark):

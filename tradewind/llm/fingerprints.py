@@ -12,17 +12,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tradewind.llm.words import hash_words, mix, split_words
 from tradewind.session import ship_package
 
-#: Terms are counted in this many slots, which bounds the lexicon at any corpus size.
-SLOTS = 2**18
+#: Slots whose counts rule out rare terms.
+SLOTS = 2**20
 #: The lexicon's band: smallest and largest share of documents that hold a term.
 BAND = (0.002, 0.3)
 #: Share of the lexicon in each subset, from sparse to dense: long texts have a
@@ -34,54 +36,81 @@ _DIGITS = 6
 _EMPTY = "0" * _DIGITS
 
 
-def term_slots(text: str | None) -> np.ndarray:
-    """Sorted distinct slots of a text's words."""
-    return np.unique(hash_words(split_words(text)) % np.uint64(SLOTS)).astype(np.int64)
+def text_terms(text: str | None) -> np.ndarray:
+    """Sorted distinct hashes of a text's words."""
+    return np.unique(hash_words(split_words(text)))
 
 
-def document_counts(docs: DataFrame) -> np.ndarray:
-    """In how many documents each slot's terms occur, over the whole table."""
+class Lexicons(NamedTuple):
+    """Sorted terms, and for each a bit per random subset that holds it."""
+
+    terms: np.ndarray
+    subsets: np.ndarray
+
+
+def _term_counts(docs: DataFrame, bounds: Broadcast[np.ndarray], least: float) -> DataFrame:
+    """In how many documents each term occurs; terms whose slot holds too few are left out."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = np.concatenate([np.zeros(0, dtype=np.uint64), *map(text_terms, batch["text"])])
+            terms, counts = np.unique(found[bounds.value[found % np.uint64(SLOTS)] >= least], return_counts=True)
+            yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
+
+    return docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+
+
+def _slot_counts(docs: DataFrame) -> np.ndarray:
+    """In how many documents the terms of each slot occur, a bound for each of them."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total[term_slots(text)] += 1
+            found = [np.zeros(0, dtype=np.uint64), *map(text_terms, batch["text"])]
+            total += np.bincount((np.concatenate(found) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         slots = np.flatnonzero(total)
         yield pd.DataFrame({"slot": slots, "n": total[slots]})
 
     counted = docs.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts = np.zeros(SLOTS, dtype=np.int64)
-    found = counted.toPandas()
+    counts, found = np.zeros(SLOTS, dtype=np.int64), counted.toPandas()
     counts[found["slot"]] = found["n"]
     return counts
 
 
-def random_lexicons(counts: np.ndarray, documents: int, band: tuple[float, float] = BAND) -> np.ndarray:
-    """For each slot, a bit per random subset that holds it; 0 outside the band."""
-    slots = np.arange(SLOTS, dtype=np.uint64)
-    bits = np.zeros(SLOTS, dtype=np.uint64)
+def fit_lexicons(docs: DataFrame, band: tuple[float, float] = BAND) -> Lexicons:
+    """Draw the random subsets from the terms found in a middling share of all documents.
+
+    Rare terms are most of a vocabulary.  Counts of slots rule out nearly all of
+    them first, so only the others are counted one by one.  At most
+    ``1 / band[0]`` times as many terms are kept as a document has on average.
+    """
+    documents = docs.count()
+    least = max(1.0, band[0] * documents)
+    bounds = docs.sparkSession.sparkContext.broadcast(_slot_counts(docs))
+    kept = _term_counts(docs, bounds, least).filter((F.col("n") >= least) & (F.col("n") <= band[1] * documents)).toPandas()
+    terms = np.sort(kept["term"].to_numpy(dtype=np.int64).view(np.uint64))
+    subsets = np.zeros(len(terms), dtype=np.uint64)
     for subset, density in enumerate(DENSITIES):
-        drawn = mix(slots + np.uint64((subset + 1) * SLOTS)) < np.uint64(density * 2**64)
-        bits |= drawn.astype(np.uint64) << np.uint64(subset)
-    inside = (counts >= band[0] * documents) & (counts <= band[1] * documents)
-    return np.where(inside, bits, np.uint64(0))
+        drawn = mix(terms + np.uint64(subset + 1)) < np.uint64(density * 2**64)
+        subsets |= drawn.astype(np.uint64) << np.uint64(subset)
+    return Lexicons(terms, subsets)
 
 
-def fingerprint(text: str | None, lexicons: np.ndarray) -> str:
+def fingerprint(text: str | None, lexicons: Lexicons) -> str:
     """Six hex digits for each subset, zeros where the text has none of its terms.
 
     A text that shares no term with any subset is hashed as a whole instead, so
     that short unusual texts are not all alike.
     """
-    slots = term_slots(text)
-    slots = slots[lexicons[slots] != 0]
-    bits = lexicons[slots]
-    if not len(slots):
+    terms = text_terms(text)
+    place = np.searchsorted(lexicons.terms, terms)
+    known = place < len(lexicons.terms)
+    known[known] = lexicons.terms[place[known]] == terms[known]
+    terms, bits = terms[known], lexicons.subsets[place[known]]
+    if not bits.any():
         return xxhash.xxh64_hexdigest(b" ".join(split_words(text)))[:_DIGITS] * len(DENSITIES)
     parts = []
     for subset in range(len(DENSITIES)):
-        terms = slots[bits & np.uint64(1 << subset) != 0]
-        parts.append(xxhash.xxh64_hexdigest(terms.tobytes())[:_DIGITS] if len(terms) else _EMPTY)
+        shared = terms[bits & np.uint64(1 << subset) != 0]
+        parts.append(xxhash.xxh64_hexdigest(shared.tobytes())[:_DIGITS] if len(shared) else _EMPTY)
     return "".join(parts)
 
 
@@ -137,7 +166,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
-    lexicons = spark.sparkContext.broadcast(random_lexicons(document_counts(docs), docs.count()))
+    lexicons = spark.sparkContext.broadcast(fit_lexicons(docs))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -159,7 +188,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 _COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
 
-def _compared(doc_id: int, text: str, own: str, following: str, next_own: str, lexicons: np.ndarray) -> tuple:
+def _compared(doc_id: int, text: str, own: str, following: str, next_own: str, lexicons: Lexicons) -> tuple:
     half = len(text) // 2
     edited = text[:len(text) - half] + following[:half]
     changed = fingerprint(edited, lexicons)

@@ -12,17 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 ROUNDS = 8
 #: First day and number of days (a product of two equal halves) in which dates are permuted.
-FIRST_DAY, DAYS = "1850-01-01", 300 * 300
+FIRST_DAY, DAYS = "1700-01-01", 400 * 400
 
 _LETTER = r"\p{L}\p{M}\p{N}"
 EMAIL = rf"(?<![{_LETTER}_.+-])[{_LETTER}_.+-]++@[{_LETTER}-]+(?:\.[{_LETTER}-]+)+"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w.]*\d)"
 DATE = r"(?<![\w-])\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
+#: Day and month in either order, then the year.
+SHORT_DATE = r"(?<![\w/.-])(?:\d{1,2}/\d{1,2}/|\d{1,2}\.\d{1,2}\.)(?:1[89]|20)\d\d(?![\w/-])"
+#: Account numbers that start with a country and two check digits, in groups of four or in one piece.
+ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+#: National numbers such as 123-45-6789, and ten digits in one piece.
+NATIONAL = r"(?<![\w-])(?:\d{3}-\d{2}-\d{4}|[2-9]\d{9})(?![\w-])"
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
 #: After a plus sign, 7 to 15 digits in any grouping, up to a date or network address that follows.
 ABROAD = rf"\+\(?\d(?:(?:[ .()/-]{{1,3}}(?!{DATE}|{ADDRESS}))?\d){{6,14}}(?!\w)"
 PHONE = rf"{ABROAD}|(?<!\w)\(?\d{{2,4}}\)?[ .-]\d{{3,4}}[ .-]\d{{2,4}}(?:[ .-]\d{{2,4}})?(?!\w)"
-ANY = "|".join([EMAIL, ADDRESS, DATE, CARD, PHONE])
+ANY = "|".join([EMAIL, ADDRESS, DATE, SHORT_DATE, ACCOUNT, NATIONAL, CARD, PHONE])
 
 
 def feistel(left: Column, right: Column, left_size: Column, right_size: Column, tweak: Column) -> Column:
@@ -59,6 +65,16 @@ def luhn_digit(payload: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def account_check(country: Column, rest: Column) -> Column:
+    """The two check digits of an account number: the whole, turned into digits, leaves 1 when divided by 97."""
+    def add(left: Column, char: Column) -> Column:
+        letter = F.ascii(char) - 55
+        return F.when(char.rlike("[0-9]"), (left * 10 + F.ascii(char) - 48) % 97).otherwise((left * 100 + letter) % 97)
+
+    left = F.aggregate(F.split(F.concat(rest, country, F.lit("00")), ""), F.lit(0), add)
+    return F.lpad((98 - left).cast("string"), 2, "0")
+
+
 def refilled(form: Column, digits: Column) -> Column:
     """Put new digits in the places of the old ones in ``form``."""
     def place(char: Column, i: Column) -> Column:
@@ -68,14 +84,21 @@ def refilled(form: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(form, ""), place), "")
 
 
+def respaced(form: Column, text: Column) -> Column:
+    """``text``, which has no spaces, with the spaces of ``form``."""
+    upto = lambda i: F.length(F.replace(F.substring(form, F.lit(1), i + 1), F.lit(" ")))
+    return F.array_join(F.transform(F.split(form, ""), lambda char, i: F.when(char == " ", char).otherwise(F.substring(text, upto(i), F.lit(1)))), "")
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that matches ``ANY``.
 
     - Card numbers (13 to 19 digits) keep their separators; a valid check digit
       stays valid.  Phone numbers keep their separators and a country code.
     - Network addresses become other addresses, dates other dates.
-    - The name of an email address becomes ten permuted-looking digits derived
-      from all of it; its domain stays.
+    - Account numbers keep their country, letters and spaces, and get fitting check digits.
+    - The name of an email address becomes 24 hex digits derived from all of it;
+      its domain stays.
     """
     tweak = lambda kind: F.lit(f"{key}|{kind}")
     digits = F.regexp_replace(value, r"\D", "")
@@ -93,14 +116,25 @@ def pseudonym(value: Column, key: str) -> Column:
         lambda p: F.concat_ws(".", F.floor(p.left / 256), p.left % 256, F.floor(p.right / 256), p.right % 256))[0]
     day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     side = F.lit(int(DAYS**0.5)).cast("long")
-    date = F.when((day >= 0) & (day < DAYS), F.transform(
-        F.array(feistel(F.floor(day / side), day % side, side, side, tweak("date"))),
-        lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p.left * side + p.right).cast("int")).cast("string"))[0])
-    name = F.lpad(F.pmod(F.conv(F.substring(F.sha2(F.concat_ws("|", tweak("email"), F.lower(value)), 256), 1, 15), 16, 10)
-                         .cast("long"), F.lit(10**10)).cast("string"), 10, "0")
+    side_days = lambda day: F.array(feistel(F.floor(day / side), day % side, side, side, tweak("date")))
+    new_day = lambda day, form: F.when((day >= 0) & (day < DAYS), F.transform(side_days(day), lambda p: F.date_format(
+        F.date_add(F.lit(FIRST_DAY).cast("date"), (p.left * side + p.right).cast("int")), form))[0])
+    since = lambda form: F.date_diff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date"))
+    date = new_day(day, "yyyy-MM-dd")
+    # The first order of day and month that makes a date is taken.
+    short_date = F.coalesce(*[new_day(since(form), form.replace("M/d", "MM/dd").replace("d/M", "dd/MM").replace("d.M", "dd.MM").replace("M.d", "MM.dd"))
+                              for form in ("M/d/yyyy", "d/M/yyyy", "d.M.yyyy", "M.d.yyyy")])
+    account = F.regexp_replace(value, " ", "")
+    own = F.substring(account, F.lit(5), F.length(account))
+    numbers = F.regexp_replace(own, r"\D", "")
+    new_own = F.when(F.length(numbers) > 1, refilled(own, permuted_digits(numbers, tweak("account")))).otherwise(own)
+    country = F.left(value, F.lit(2))
+    new_account = F.transform(F.array(new_own), lambda x: F.concat(country, account_check(country, x), x))[0]
+    name = F.left(F.sha2(F.concat_ws("|", tweak("email"), F.lower(value)), 256), F.lit(24))
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(value.contains("@"), F.concat(F.lit("user"), name, F.regexp_extract(value, "@.*$", 0)))
             .when(whole(ADDRESS), address).when(whole(DATE), F.coalesce(date, value))
+            .when(whole(SHORT_DATE), F.coalesce(short_date, value)).when(whole(ACCOUNT), respaced(value, new_account))
             .when(whole(CARD), refilled(value, card))
             .otherwise(phone))
 
@@ -108,9 +142,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` by pseudonyms and add ``n_replaced``, the number of values found.
 
-    Finds email addresses, IPv4 addresses, ISO dates, card and phone numbers in
-    whole texts.  Calendar dates that do not exist, and those outside 1850 to
-    2096, stay.  A null text stays null with 0 values.  All rows and other
+    Finds email addresses, IPv4 addresses, dates, account, card, phone and
+    national numbers in whole texts.  Calendar dates that do not exist, and those
+    outside 1700 to 2138, stay.  A null text stays null with 0 values.  All rows and other
     columns are kept; a column named ``n_replaced`` is replaced.  The same key
     gives the same pseudonyms in every run.
     """

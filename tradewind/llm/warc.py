@@ -9,6 +9,7 @@ carry digests of their own content and of the response's.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import html
 import json
@@ -77,9 +78,9 @@ def _record(kind: str, content_type: str, content: str, response: Mapping, sourc
             "content": content, "header": f"WARC/1.1\r\n{header}\r\n"}
 
 
-def derive(response: Mapping) -> list[dict]:
+def derive(response: Mapping, made_at: str) -> list[dict]:
     """The metadata and the conversion record of one response."""
-    page = response["payload"] or ""
+    page, response = response["payload"] or "", {**response, "date": response["date"] or made_at}
     source_digest, visible = digest(page.encode()), without_hidden(page)
     headers = dict(response["http_headers"] or {})
     outline = {"headers": headers, "payload_digest": source_digest, **page_outline(visible, response["target_uri"] or "")}
@@ -87,9 +88,12 @@ def derive(response: Mapping) -> list[dict]:
             _record("conversion", "text/plain", page_text(visible), response, source_digest)]
 
 
-def derive_records(responses: DataFrame) -> DataFrame:
+def derive_records(responses: DataFrame, made_at: str | None = None) -> DataFrame:
     """Two derived records for each response.
 
+    Records must have a date; ``made_at`` (ISO text, by default the time now)
+    stands in where the response has none.
+
     ``responses`` has ``record_id``, ``target_uri``, ``date`` (ISO text),
     ``http_headers`` (map) and ``payload`` (HTML); its other columns are kept in
     front unless they are named like a result.  Returns ``warc_type``,
@@ -101,6 +105,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     left out.  The same response always gives the same record ids.
     """
     ship_package(responses.sparkSession)
+    made_at = made_at or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     fields = ("record_id", "target_uri", "date", "http_headers", "payload")
     result = ("warc_type string, record_id string, refers_to string, target_uri string, source_digest string, "
               "block_digest string, content_length long, content string, header string")
@@ -109,7 +114,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     @F.pandas_udf(f"array<struct<{', '.join(f.replace(' ', ': ') for f in result.split(', '))}>>")
     def records(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([derive(dict(zip(fields, row))) for row in zip(*batch)], dtype=object)
+            yield pd.Series([derive(dict(zip(fields, row)), made_at) for row in zip(*batch)], dtype=object)
 
     kept = [c for c in responses.columns if c not in (*fields, *names, "record")]
     record = F.concat("_derived.header", "_derived.content", F.lit("\r\n\r\n")).alias("record")
@@ -118,8 +123,29 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Write records as compressed WARC files, one per partition, to a new folder."""
-    records.select("record").write.option("lineSep", "").option("compression", "gzip").text(path)
+    """Write records as compressed WARC files, one per partition, to a new folder.
+
+    Each file is one compressed stream, which readers take from its start.
+    """
+    # Every record ends with two line ends; the writer adds the second one.
+    block = F.col("record").substr(F.lit(1), F.length("record") - 2)
+    records.select(block).write.option("lineSep", "\r\n").option("compression", "gzip").text(path)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of WARC files with text content: ``fields`` (a map of the header) and ``content``.
+
+    Fails if a record is not as long as its header says.
+    """
+    start = "WARC/1.1\r\n"
+    parts = spark.read.option("lineSep", "\r\n\r\n" + start).text(path)
+    head = F.regexp_replace("value", f"^{start}", "")
+    parted = parts.select(F.split(head, "\r\n\r\n", 2).alias("p"))
+    fields = F.str_to_map(F.col("p")[0], F.lit("\r\n"), F.lit(": "))
+    content = F.regexp_replace(F.col("p")[1], r"\r\n\r\n\z", "")
+    whole = F.octet_length("content") == F.col("fields")["Content-Length"].cast("long")
+    return parted.select(fields.alias("fields"), content.alias("content")).select(
+        "fields", F.when(whole, F.col("content")).otherwise(F.raise_error(F.lit("a record differs from its stated length"))).alias("content"))
 
 
 def page_responses(pages: DataFrame) -> DataFrame:
@@ -128,7 +154,7 @@ def page_responses(pages: DataFrame) -> DataFrame:
     part = lambda start, length: F.substring(name, start, length)
     record_id = F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", part(1, 8), part(9, 4), part(13, 4), part(17, 4), part(21, 12)), F.lit(">"))
     return pages.select("page_id", record_id.alias("record_id"), F.col("url").alias("target_uri"), F.lit(None).cast("string").alias("date"),
-                        F.create_map(F.lit("Content-Type"), F.lit("text/html")).alias("http_headers"), F.col("html").alias("payload"))
+                        F.lit(None).cast("map<string,string>").alias("http_headers"), F.col("html").alias("payload"))
 
 
 def page_derivatives(spark: SparkSession, root: str) -> DataFrame:
