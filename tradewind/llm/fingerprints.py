@@ -24,7 +24,7 @@ from tradewind.llm.words import hash_words, mix, split_words
 from tradewind.session import ship_package
 
 #: Slots whose counts rule out rare terms.
-SLOTS = 2**20
+SLOTS = 2**18
 #: The lexicon's band: smallest and largest share of documents that hold a term.
 BAND = (0.002, 0.3)
 #: Share of the lexicon in each subset, from sparse to dense: long texts have a
@@ -48,19 +48,19 @@ class Lexicons(NamedTuple):
     subsets: np.ndarray
 
 
-def _term_counts(docs: DataFrame, bounds: Broadcast[np.ndarray], least: float) -> DataFrame:
-    """In how many documents each term occurs; terms whose slot holds too few are left out."""
+def _term_counts(docs: DataFrame, frequent: Broadcast[np.ndarray]) -> DataFrame:
+    """In how many documents each term of the frequent slots occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = np.concatenate([np.zeros(0, dtype=np.uint64), *map(text_terms, batch["text"])])
-            terms, counts = np.unique(found[bounds.value[found % np.uint64(SLOTS)] >= least], return_counts=True)
+            terms, counts = np.unique(found[frequent.value[found % np.uint64(SLOTS)]], return_counts=True)
             yield pd.DataFrame({"term": terms.view(np.int64), "n": counts})
 
     return docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def _slot_counts(docs: DataFrame) -> np.ndarray:
-    """In how many documents the terms of each slot occur, a bound for each of them."""
+def _frequent_slots(docs: DataFrame, least: float) -> np.ndarray:
+    """Whether each slot's terms together occur in ``least`` documents or more."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
@@ -70,9 +70,9 @@ def _slot_counts(docs: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"slot": slots, "n": total[slots]})
 
     counted = docs.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts, found = np.zeros(SLOTS, dtype=np.int64), counted.toPandas()
-    counts[found["slot"]] = found["n"]
-    return counts
+    frequent = np.zeros(SLOTS, dtype=bool)
+    frequent[counted.filter(F.col("n") >= least).select("slot").toPandas()["slot"]] = True
+    return frequent
 
 
 def fit_lexicons(docs: DataFrame, band: tuple[float, float] = BAND) -> Lexicons:
@@ -84,8 +84,8 @@ def fit_lexicons(docs: DataFrame, band: tuple[float, float] = BAND) -> Lexicons:
     """
     documents = docs.count()
     least = max(1.0, band[0] * documents)
-    bounds = docs.sparkSession.sparkContext.broadcast(_slot_counts(docs))
-    kept = _term_counts(docs, bounds, least).filter((F.col("n") >= least) & (F.col("n") <= band[1] * documents)).toPandas()
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_slots(docs, least))
+    kept = _term_counts(docs, frequent).filter((F.col("n") >= least) & (F.col("n") <= band[1] * documents)).toPandas()
     terms = np.sort(kept["term"].to_numpy(dtype=np.int64).view(np.uint64))
     subsets = np.zeros(len(terms), dtype=np.uint64)
     for subset, density in enumerate(DENSITIES):
