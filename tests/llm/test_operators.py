@@ -5,7 +5,6 @@ All texts, names, keys and card numbers here are made up for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import random
 import re
@@ -93,20 +92,21 @@ def test_components_of_a_chain(spark):
     assert got == {i: 0 for i in range(1, 41)} | {100: 99}
 
 
-def test_fingerprints_of_edits(spark, corpus):
-    rows, docs = corpus
-    got = fingerprints.fingerprint_edits(docs).collect()
-    assert len(got) == len(rows)
-    order = sorted(((-1 if r[0] is None else r[0], r[1] or "") for r in rows))
-    for (doc_id, text), (_, following) in zip(order, order[1:] + order[:1]):
-        half = len(text) // 2
-        edited = hashlib.sha256((text[:len(text) - half] + following[:half]).encode()).hexdigest()
-        assert any(r.edited_sha256 == edited and r.n_chars == len(text) for r in got if (r.doc_id or 0) == max(doc_id, 0))
-    assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
-    texts = {}
-    for r in got:
-        texts.setdefault(dict((row[0], row[1] or "") for row in rows)[r.doc_id], set()).add(r.fingerprint)
-    assert all(len(prints) == 1 for prints in texts.values())
+def test_fingerprints_tell_edited_texts_from_others(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(words(rng, 200, 900)), None, None) for i in range(150)]
+    rows += [(1000 + i, text + " one more", None, None) for i, text, *_ in rows]
+    rows += [(2000, rows[0][1], "de", "a"), (None, rows[0][1], None, None), (2001, None, None, None), (2002, "", None, None)]
+    docs = frame(spark, rows)
+    lexicons = spark.sparkContext.broadcast(fingerprints.fit_lexicons(docs))
+    marked = fingerprints.with_fingerprints(docs, lexicons)
+    assert marked.columns == [*docs.columns, "fingerprint"]
+    got = {r.doc_id: r.fingerprint for r in marked.collect()}
+    assert got[0] == got[2000] == got[None] and got[2001] == got[2002]
+    pairs = [(got[i], got[1000 + i], got[(i + 1) % 150]) for i in range(150)]
+    near = (spark.createDataFrame(pairs, "own string, edited string, other string")
+            .select(fingerprints.likeness_of("own", "edited"), fingerprints.likeness_of("own", "other")).collect())
+    assert sum(edited > 0.6 > 0.3 > other for edited, other in near) > 140
 
 
 def test_secrets_equal_regular_expressions():
@@ -328,7 +328,8 @@ def test_empty_tables(spark):
     docs = frame(spark, [(1, "a", None, None)]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert near_duplicates.near_duplicates(docs).count() == 0
-    assert fingerprints.fingerprint_edits(docs).count() == 0
+    lexicons = spark.sparkContext.broadcast(fingerprints.fit_lexicons(docs))
+    assert fingerprints.with_fingerprints(docs, lexicons).count() == 0
     assert quality.grade_documents(docs, quality.fit_quality(docs, labels)).count() == 0
     assert languages.identify_languages(docs, languages.learn_dictionaries(docs)).count() == 0
     assert mixing.mixed_texts(docs).count() == 0

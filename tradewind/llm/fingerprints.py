@@ -10,7 +10,6 @@ documents are.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +17,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from tradewind.llm.words import hash_words, mix, split_words
 from tradewind.session import ship_package
@@ -121,81 +120,21 @@ def likeness(a: str, b: str) -> float:
     return sum(x == y for x, y in pairs) / len(pairs) if pairs else 1.0
 
 
-def with_successors(docs: DataFrame) -> DataFrame:
-    """Deal documents into runs of ascending ``doc_id`` that end with the next run's first.
+def with_fingerprints(docs: DataFrame, lexicons: Broadcast[Lexicons], text: str = "text", name: str = "fingerprint") -> DataFrame:
+    """Add the fingerprint of a text column as column ``name``.
 
-    Adds ``run`` and ``borrowed``, which marks that extra last document; the
-    last run borrows the very first document.  Each text is shuffled once.  A
-    null ``doc_id`` comes first.
+    A null text counts as empty.  Equal texts have equal fingerprints, whatever
+    else their rows hold.
     """
-    spark = docs.sparkSession
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
-    docs = docs.select("doc_id", "text", key.alias("position"))
-    runs = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx("position", [i / runs for i in range(1, runs)], 100 * runs)).first()[0]
-    cuts = np.unique(cuts or [])
-
-    @F.pandas_udf("int")
-    def run_of(position: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, position.to_numpy()))
-
-    docs = docs.withColumn("run", run_of("position"))
-    firsts = docs.groupBy("run").agg(F.min("position").alias("first")).orderBy("run").collect()
-    if not firsts:
-        return docs.withColumn("borrowed", F.lit(False))
-    before = spark.createDataFrame(
-        [(row["first"], firsts[i - 1]["run"]) for i, row in enumerate(firsts)], "position long, lender int")
-    borrowed = (docs.join(F.broadcast(before), "position")
-                .select("doc_id", "text", "position", F.col("lender").alias("run"), F.lit(True).alias("borrowed")))
-    return (docs.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
-            .repartition("run").sortWithinPartitions("run", "borrowed", "position", "text"))
-
-
-def fingerprint_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document, beside a half-rewritten version and its successor.
-
-    The edited text replaces the last half of a text's characters by the first
-    ones of the next document in ``doc_id`` order (the first document follows
-    the last).  Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
-    ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``:
-    how alike the document's fingerprint is to the two others, 0 to 1.
-
-    A null text counts as empty.  Equal texts have equal fingerprints.  Repeated
-    ids follow each other in the order of their texts.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    docs = docs.select("doc_id", "text")
-    lexicons = spark.sparkContext.broadcast(fit_lexicons(docs))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:
-            rows = []
-            for doc_id, text, run, borrowed in zip(batch["doc_id"], batch["text"], batch["run"], batch["borrowed"]):
-                text = text or ""
-                own = fingerprint(text, lexicons.value)
-                if held and held[2] == run:
-                    rows.append(_compared(*held[:2], held[3], text, own, lexicons.value))
-                held = None if borrowed else (doc_id, text, run, own)
-            yield pd.DataFrame(rows, columns=_COLUMNS).astype({"doc_id": "Int64"})
-
-    return with_successors(docs).mapInPandas(
-        compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-                 "edited_fingerprint string, near_edited double, near_next double")
-
-
-_COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-
+    @F.pandas_udf("string")
+    def of_text(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text, lexicons.value) for text in texts], dtype=object)
 
-def _compared(doc_id: int, text: str, own: str, following: str, next_own: str, lexicons: Lexicons) -> tuple:
-    half = len(text) // 2
-    edited = text[:len(text) - half] + following[:half]
-    changed = fingerprint(edited, lexicons)
-    return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), own, changed,
-            likeness(own, changed), likeness(own, next_own))
+    ship_package(docs.sparkSession)
+    return docs.withColumn(name, of_text(text))
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of the ``documents`` table under ``root`` and of its half-rewritten texts."""
-    return fingerprint_edits(spark.read.parquet(f"{root}/documents.parquet"))
+@F.pandas_udf(T.DoubleType())
+def likeness_of(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How alike the texts of two fingerprint columns are, 0 to 1."""
+    return pd.Series([likeness(x, y) for x, y in zip(a, b)], dtype=float)
