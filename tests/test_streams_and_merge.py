@@ -58,6 +58,28 @@ def test_ingest_is_exactly_once_across_batches_and_restarts(spark, root):
     assert bad.count() == bad.select("record_id").distinct().count()
 
 
+def test_a_batch_looks_up_only_trades_of_its_times(spark, root):
+    table = os.path.join(tempfile.mkdtemp(prefix="repeats-"), "trades")
+    writer = stream.TradeIngestWriter(table, table + "-bad")
+    messages = read_table(spark, root, "trade_messages")
+    writer(messages, 0)
+    stored = spark.read.schema(stream.STORED_TRADES_SCHEMA).parquet(table)
+    some = stored.where(F.col("trade_id") % 997 == 5).persist()
+    found = stream.possible_repeats(stored, some)
+    assert some.join(found, "trade_id", "left_anti").count() == 0
+    assert found.count() < stored.count() / 10
+    writer(messages.where("record_id % 50 = 7"), 1)  # redeliveries of scattered times
+    assert spark.read.schema(stream.STORED_TRADES_SCHEMA).parquet(table).count() == stored.count()
+    assert stream.possible_repeats(stored, some.limit(0)).count() == 0
+
+
+def test_stretches_are_joined_over_the_smallest_gaps():
+    stretches = [(0, 5), (7, 9), (30, 31), (32, 40), (100, 100)]
+    assert stream.joined_stretches(stretches, 9) == stretches
+    assert stream.joined_stretches(stretches, 3) == [(0, 9), (30, 40), (100, 100)]
+    assert stream.joined_stretches(stretches, 1) == [(0, 100)] and stream.joined_stretches([], 3) == []
+
+
 def test_minute_bars_do_not_depend_on_batching(spark, root):
     base = tempfile.mkdtemp(prefix="bars-")
     src_folder = _split_messages(spark, root, 4)

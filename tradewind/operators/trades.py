@@ -141,7 +141,7 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
                     "ingest_ts", "status", "reason"))
 
 
-def _seconds_since_epoch(c: str) -> Column:
+def seconds_since_epoch(c: str) -> Column:
     """Seconds of a wall-clock timestamp since 1970-01-01 00:00, as a decimal.
 
     Built from the day number and the time of day, so it never passes through
@@ -155,7 +155,7 @@ def _seconds_since_epoch(c: str) -> Column:
 
 def delay_seconds(later: str, earlier: str) -> Column:
     """Fractional seconds from ``earlier`` to ``later`` (exact to the microsecond)."""
-    return (_seconds_since_epoch(later) - _seconds_since_epoch(earlier)).cast("double")
+    return (seconds_since_epoch(later) - seconds_since_epoch(earlier)).cast("double")
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:

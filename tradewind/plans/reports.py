@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradewind.operators import patterns
 from tradewind.operators import reports as ops
 from tradewind.operators import trades as trade_ops
 from tradewind.plans.feed import DAILY_BARS_SQL, trades
@@ -118,3 +119,8 @@ select series_id, idx, date, features, scaled, scaled[4] as scaled_close from v"
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Open, high, low, close and volume of each daily row as one vector, raw and scaled per series."""
     return ops.feature_vectors(market_rows(spark, root))
+
+
+def similar_price_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """For each series, the past patterns most like its latest 60 closes, and how the price moved next."""
+    return patterns.similar_patterns(merged_bars(spark, root))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.operators import backtest as bt
 from tradewind.operators import latest as latest_ops
+from tradewind.operators import luck
 from tradewind.operators import windows as win_ops
 from tradewind.plans.prices import MERGED_BARS_SQL, merged_bars
 from tradewind.session import scratch_path
@@ -230,3 +231,8 @@ def ledger_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Learning transitions (state, action, reward, next state, end flag) from the ledger."""
     forecasts = latest_ops.latest_forecasts(read_table(spark, root, "forecast_log"))
     return bt.ledger_transitions(ledger(spark, root), merged_bars(spark, root), forecasts)
+
+
+def strategy_luck_test(spark: SparkSession, root: str) -> DataFrame:
+    """Each strategy's profit per ticker, and how often its actions, shifted in time, would have earned as much."""
+    return luck.luck_test(ledger(spark, root))

@@ -9,12 +9,13 @@ Three streams, each restartable from its own checkpoint:
                  trades, deduplicated within the watermark, appended once final
 
 The ingest writes through ``foreachBatch``.  Each batch is first reduced to
-one row per trade id (smallest record id), then anti-joined with the trades
-already stored for the same trade days.  The trades table is partitioned by
-trade day and redeliveries carry the same payload, so the anti-join reads only
-the day folders a batch touches (partition pruning on the batch's days).  Replaying a batch after
-a failure therefore adds nothing twice, which makes the sink exactly-once
-together with the checkpointed source offsets.
+one row per trade id (smallest record id), then anti-joined with the stored
+trades that it may repeat.  Redeliveries carry the same payload, so a repeated
+trade has the time of the stored one: only the days and stretches of time that a
+batch touches are looked up.  Stored files are sorted by trade time, and Parquet
+skips the pages of other times, so a batch costs the same however much of a busy
+day is stored.  Replaying a batch after a failure adds nothing twice, which makes
+the sink exactly-once together with the checkpointed source offsets.
 """
 
 from __future__ import annotations
@@ -30,9 +31,13 @@ from pyspark.sql import types as T
 from tradewind.operators import trades as ops
 from tradewind.sources.tables import TRADE_MESSAGES_SCHEMA
 
-# Trades table layout: the trade columns plus the trade-day partition column.
+# Trades table layout: the trade columns, the second of the trade (Parquet skips pages by
+# whole numbers, not by times without a zone) and the trade-day partition column.
 STORED_TRADES_SCHEMA = T.StructType(list(ops.TRADES_SCHEMA.fields)
-                                    + [T.StructField("trade_date", T.DateType())])
+                                    + [T.StructField("trade_second", T.LongType()), T.StructField("trade_date", T.DateType())])
+
+# A batch's trades are looked up by at most this many stretches of time.
+MOST_STRETCHES = 64
 
 # What tells messages apart: offsets and record ids repeat across partitions of a broker.
 MESSAGE_KEY = ["kafka_partition", "kafka_offset", "record_id"]
@@ -88,6 +93,27 @@ def _partitions_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFram
     return stored.where(F.col(column).isin(days))
 
 
+def joined_stretches(stretches: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """Sorted, disjoint stretches joined over their smallest gaps until at most ``most`` are left."""
+    by_gap = sorted(range(1, len(stretches)), key=lambda i: stretches[i - 1][1] - stretches[i][0])
+    cuts = [0, *sorted(by_gap[:most - 1]), len(stretches)]
+    return [(stretches[a][0], stretches[b - 1][1]) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def possible_repeats(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored trades of those days and stretches of time in which the batch has trades.
+
+    Each quarter of an hour with trades gives a stretch from its first to its last one.
+    """
+    second = F.col("trade_second")
+    quarters = (batch.groupBy("trade_date", F.floor(second / 900).alias("quarter"))
+                .agg(F.min(second).alias("low"), F.max(second).alias("high")).orderBy("low").collect())
+    within = second.isNull()  # of trades stored without it
+    for low, high in joined_stretches([(r["low"], r["high"]) for r in quarters], MOST_STRETCHES):
+        within |= second.between(low, high)
+    return stored.where(F.col("trade_date").isin(list({r["trade_date"] for r in quarters})) & within)
+
+
 class TradeIngestWriter:
     """``foreachBatch`` sink: append new trades and quarantined messages idempotently."""
 
@@ -107,7 +133,9 @@ class TradeIngestWriter:
 
     def _write_trades(self, spark: SparkSession, parsed: DataFrame) -> None:
         good = ops.trade_rows(parsed.where(F.col("status") == "good"))
-        first = ops.first_deliveries(good).withColumn("trade_date", F.to_date("trade_ts")).persist()
+        first = ops.first_deliveries(good).select(
+            "*", F.floor(ops.seconds_since_epoch("trade_ts")).cast("long").alias("trade_second"),
+            F.to_date("trade_ts").alias("trade_date")).persist()
         try:
             self._append_new(spark, first)
         finally:
@@ -116,11 +144,11 @@ class TradeIngestWriter:
     def _append_new(self, spark: SparkSession, fresh: DataFrame) -> None:
         stored = _read_or_none(spark, self.trades_path, STORED_TRADES_SCHEMA)
         if stored is not None:
-            seen = _partitions_of(stored, "trade_date", fresh).select("trade_date", "trade_id")
+            seen = possible_repeats(stored, fresh).select("trade_date", "trade_id")
             fresh = fresh.join(seen, ["trade_date", "trade_id"], "left_anti")
         # No repartition by day: rows stay spread by trade id, so one busy day
         # is written by many tasks.
-        (fresh.select(*STORED_TRADES_SCHEMA.fieldNames())
+        (fresh.select(*STORED_TRADES_SCHEMA.fieldNames()).sortWithinPartitions("trade_date", "trade_second")
          .write.mode("append").partitionBy("trade_date").parquet(self.trades_path))
 
     def _write_quarantine(self, spark: SparkSession, parsed: DataFrame) -> None:
