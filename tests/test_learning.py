@@ -11,14 +11,16 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tradewind.models import forecaster as fc
 from tradewind.models import policy as pol
 from tradewind.models.nn import LSTMRegressor
-from tradewind.models.trainer import TrainConfig
+from tradewind.models.trainer import TrainConfig, assign_shards
 from tradewind.operators import windows as W
 from tradewind.plans import learning
 from tradewind.plans.prices import prepared_rows
@@ -261,3 +263,19 @@ def test_last_known_dates_of_files_out_of_order(spark):
         before, own = [c for d, c in known if d < target], [c for d, c in known if d == target]
         later = [c for d, t, c in mine if d == target]
         assert (r.last_known, r.hindsight, r.actual) == (before[-1] if before else None, bool(own), own[-1] if own else later[0] if later else None)
+
+
+def test_few_small_series_are_spread_over_tasks(spark):
+    rows = spark.range(64).select(F.concat(F.lit("S"), F.col("id") % 16).alias("series_id"), "id")
+
+    def task(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"task": [TaskContext.get().partitionId()], "n": [len(rows)]})
+
+    seen = fc.by_series(rows).applyInPandas(task, "task int, n long").collect()
+    assert [r.n for r in seen] == [4] * 16
+    assert len({r.task for r in seen}) > 3
+
+
+def test_each_shard_has_a_partition_of_its_own(spark):
+    shards = assign_shards(spark.range(2_000), ["id"], 10, 42).select("_shard", F.spark_partition_id().alias("part")).distinct().collect()
+    assert len(shards) == len({r.part for r in shards}) == 10
