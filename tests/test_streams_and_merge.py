@@ -58,6 +58,27 @@ def test_ingest_is_exactly_once_across_batches_and_restarts(spark, root):
     assert bad.count() == bad.select("record_id").distinct().count()
 
 
+def test_ingest_keeps_only_the_text_of_bad_messages(spark):
+    # Made-up messages: one good, one without a price.
+    texts = [json.dumps({"trade_id": i, "sym": "AAA", "ts": "2024-01-02T10:00:00.000000", "px": px, "qty": 5}) for i, px in ((1, 2.5), (2, None))]
+    at = dt.datetime(2024, 1, 2, 10)
+    rows = [{"record_id": i, "kafka_partition": 0, "kafka_offset": i, "msg_key": "AAA", "payload": text, "ingest_ts": at}
+            for i, text in enumerate(texts)]
+    batch = spark.createDataFrame([tuple(r.get(n) for n in TRADE_MESSAGES_SCHEMA.fieldNames()) for r in rows], TRADE_MESSAGES_SCHEMA)
+    base = tempfile.mkdtemp(prefix="feed-")
+    kept = []
+
+    class Watched(stream.TradeIngestWriter):
+        def _write_trades(self, spark, parsed):
+            kept.extend(parsed.orderBy("record_id").select("payload").collect())
+            super()._write_trades(spark, parsed)
+
+    Watched(os.path.join(base, "trades"), os.path.join(base, "quarantine"))(batch, 0)
+    assert [r.payload for r in kept] == [None, texts[1]]
+    assert [r.payload for r in spark.read.parquet(os.path.join(base, "quarantine")).collect()] == [texts[1]]
+    assert [r.trade_id for r in stream.read_trades(spark, os.path.join(base, "trades")).collect()] == [1]
+
+
 def test_a_batch_looks_up_only_trades_of_its_times(spark, root):
     table = os.path.join(tempfile.mkdtemp(prefix="repeats-"), "trades")
     writer = stream.TradeIngestWriter(table, table + "-bad")

@@ -123,8 +123,10 @@ class TradeIngestWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Parse each message once; both writes read the cached parse.
-        parsed = ops.parse_messages(batch).persist()
+        # Parse each message once; both writes read the cached parse.  Only the quarantine
+        # needs the text of a message, so that of good ones is not kept.
+        text = F.when(F.col("status") != "good", F.col("payload"))
+        parsed = ops.parse_messages(batch).withColumn("payload", text).drop("note", "parsable").persist()
         try:
             self._write_quarantine(spark, parsed)
             self._write_trades(spark, parsed)
