@@ -22,6 +22,7 @@ from tradewind.models import policy as pol
 from tradewind.models.nn import LSTMRegressor
 from tradewind.models.trainer import TrainConfig, assign_shards
 from tradewind.operators import windows as W
+from tradewind.operators.backtest import positions, trade_rewards
 from tradewind.plans import learning
 from tradewind.plans.prices import prepared_rows
 from tradewind.sources import models as store
@@ -117,6 +118,42 @@ def test_each_policy_learns_from_its_own_series(spark):
     assert runs[0]["A"] == runs[1]["A"] and runs[0]["B"] != runs[1]["B"]
 
 
+def test_more_episodes_take_no_more_jobs(spark):
+    jobs = []
+    for episodes in (2, 6):
+        spark.sparkContext.setJobGroup(f"{episodes} episodes", "policy training")
+        config = pol.PolicyConfig(episodes=episodes, lookback=2, hidden=(4,))
+        pol.train_policies(spark, _made_up_states(spark, 1.0), tempfile.mkdtemp(prefix="policy-"), config)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{episodes} episodes")))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_episodes_equal_separate_steps(spark):
+    """Training gives the weights and transitions of acting and replaying episode by episode."""
+    config = pol.PolicyConfig(episodes=4, lookback=2, hidden=(4,), capacity=15, batch_size=4)
+    states = _made_up_states(spark, 2.0)
+    trained = pol.train_policies(spark, states, tempfile.mkdtemp(prefix="policy-"), config)
+    stored = pol.read_transitions(spark, trained.transitions)
+    days, columns = pol.trading_days(states), ["series_id", "idx", "action", "reward", "steps", "last_step"]
+    policies = spark.createDataFrame([(s, None) for s in "AB"], "series_id string, weights array<double>")
+    for episode in range(1, 5):
+        acted = pol.act_episode(days, policies, config, episode, pol.config_epsilon(episode - 1)).select(columns)
+        assert sorted(acted.collect()) == sorted(stored.where(F.col("episode") == episode).select(columns).collect())
+        replay = pol.replay_memory(stored.where(F.col("episode") <= episode), episode, config.capacity)
+        policies = spark.createDataFrame(pol.refit_policies(days, policies, replay, config, episode).collect(), pol.POLICY_SCHEMA)
+    assert sorted(policies.collect()) == sorted(pol.read_policies(spark, trained.policies).collect())
+
+
+def test_rewards_of_an_episode_equal_the_ledger(spark):
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 40):
+        actions, closes = rng.integers(0, 3, n), rng.random(n)
+        rows = [("s", "A", i, float(c), int(a)) for i, (a, c) in enumerate(zip(actions, closes))]
+        ledger = trade_rewards(positions(spark.createDataFrame(rows, "strategy string, series_id string, date int, close double, action int")))
+        assert [r.reward for r in ledger.orderBy("date").collect()] == pol.realised_rewards(actions, closes).tolist()
+
+
 def test_episodes_read_states_in_place_and_few_transitions(spark, tmp_path):
     from tests.test_plans import executed_plan
     config = pol.PolicyConfig(lookback=2, hidden=(4,))
