@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tradewind.models import forecaster as fc
 from tradewind.models import policy as pol
-from tradewind.models.nn import LSTMRegressor
+from tradewind.models.nn import MLP, LSTMRegressor
 from tradewind.models.trainer import TrainConfig, assign_shards
 from tradewind.operators import windows as W
 from tradewind.operators.backtest import positions, trade_rewards
@@ -145,6 +145,35 @@ def test_episodes_equal_separate_steps(spark):
     assert sorted(policies.collect()) == sorted(pol.read_policies(spark, trained.policies).collect())
 
 
+def test_series_learn_side_by_side_as_each_alone():
+    """Four series take as many calls to the network as the longest alone, besides their last mini-batches."""
+    class Counted(MLP):
+        calls = 0
+
+        def taken_loss_and_grad(self, *args):
+            self.calls += 1
+            return super().taken_loss_and_grad(*args)
+
+    rng, config = np.random.default_rng(3), pol.PolicyConfig(lookback=3, batch_size=4)
+    states = [rng.random((n, 4)) for n in (41, 30, 29, 3)]
+    replay = [(np.arange(len(s) - 1), rng.integers(0, 3, len(s) - 1), rng.random(len(s) - 1)) for s in states]
+    model = Counted((4, 6, 5, 3))
+    start = np.stack([model.init(seed) for seed in range(4)])
+    weights, losses = pol._replay_pass(model, start, states, replay, config, 1)
+    assert model.calls == 10 + 2  # 40, 29, 28 and 2 transitions: two series end with a smaller mini-batch
+    for k in range(4):
+        alone, loss = pol._replay_pass(model, start[k:k + 1], states[k:k + 1], replay[k:k + 1], config, 1)
+        np.testing.assert_array_equal(weights[k], alone[0])
+        assert losses[k] == loss[0] > 0
+
+
+def test_series_stay_whole_across_batches():
+    rows = pd.DataFrame({"series_id": list("AAABBC"), "idx": [1, 2, 3, 1, 2, 1]})
+    for cuts in ([6], [1, 6], [2, 3, 4, 6], [5, 6]):
+        batches = [rows.iloc[a:b] for a, b in zip([0, *cuts], cuts)]
+        assert [s["idx"].tolist() for s in pol.whole_series(iter(batches))] == [[1, 2, 3], [1, 2], [1]]
+
+
 def test_rewards_of_an_episode_equal_the_ledger(spark):
     rng = np.random.default_rng(5)
     for n in (1, 2, 40):
