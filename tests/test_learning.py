@@ -345,3 +345,10 @@ def test_few_small_series_are_spread_over_tasks(spark):
 def test_each_shard_has_a_partition_of_its_own(spark):
     shards = assign_shards(spark.range(2_000), ["id"], 10, 42).select("_shard", F.spark_partition_id().alias("part")).distinct().collect()
     assert len(shards) == len({r.part for r in shards}) == 10
+
+
+def test_samples_to_score_are_spread_over_tasks(spark, root):
+    _, windows = learning._windows(spark, root)
+    stored = windows.where("split = 'validation'").checkpoint()
+    sizes = [r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 3 and max(sizes) < sum(sizes) / 2
