@@ -347,6 +347,12 @@ def test_each_shard_has_a_partition_of_its_own(spark):
     assert len(shards) == len({r.part for r in shards}) == 10
 
 
+def test_a_task_has_few_of_many_series(spark):
+    rows = spark.range(320).select(F.concat(F.lit("S"), "id").alias("series_id"))
+    seen = fc.by_series(rows).applyInPandas(lambda rows: pd.DataFrame({"task": [TaskContext.get().partitionId()]}), "task int")
+    assert max(r["count"] for r in seen.groupBy("task").count().collect()) < 10
+
+
 def test_samples_to_score_are_spread_over_tasks(spark, root):
     _, windows = learning._windows(spark, root)
     stored = windows.where("split = 'validation'").checkpoint()
